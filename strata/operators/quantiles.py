@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import materialize
 
 _ONE_GROUP = "_strata_one_group"
 
@@ -51,6 +51,7 @@ def exact_quantiles(
         *([F.col(k) for k in keys] if keys else [F.lit(0).alias(_ONE_GROUP)]),
         vcol.cast("double").alias("_v"),
     ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    vals = materialize(vals)
 
     largest = vals.groupBy(*gcols).count().agg(F.max("count")).first()[0] or 0
     if largest <= exact_limit:
@@ -59,8 +60,6 @@ def exact_quantiles(
         out = small.select(*gcols, "n_values", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
         return out.drop(_ONE_GROUP) if not keys else out
 
-    ensure_checkpoint_dir(df.sparkSession)
-    vals = vals.checkpoint(eager=True)
     margin = 3.0 / accuracy
     los = [max(0.0, p - margin) for p in probs]
     his = [min(1.0, p + margin) for p in probs]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.cleaning import with_global_stats
 from strata.operators.quantiles import exact_quantiles
+from strata.session import materialize
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
@@ -88,7 +89,8 @@ def kernel_density(values: DataFrame, col: str, grid_points: int = 200) -> DataF
 
 def histogram_normal_fit(values: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """Freedman-Diaconis density histogram with the fitted normal density at each bin midpoint."""
-    v = values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    v = materialize(
+        values.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v")))
     q = exact_quantiles(v, "_v", [0.25, 0.75], names=["_q1", "_q3"]).drop("n_values")
     stats = v.agg(
         F.count("_v").alias("_n"),

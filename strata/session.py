@@ -67,3 +67,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select([back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's reliable checkpoint folder and return it.
+
+    Used where a plan reads the same intermediate table several times: the
+    upstream work runs once, and the lineage restarts from shared storage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
