@@ -52,3 +52,49 @@ def trailing_day_mean(df: DataFrame, keys: Sequence[str], date_col: str, value_c
     return out.withColumn(
         mean_name, F.when(F.col(count_name) >= F.lit(max(min_count, 1)), F.col("_ws") / F.col(count_name))
     ).drop("_ws")
+
+
+def interpolate_linear(df: DataFrame, keys: Sequence[str], position: str, cols: Sequence[str],
+                       limit: int) -> DataFrame:
+    """Fill nulls by linear interpolation over ``position`` within each key.
+
+    Inside a run of nulls a position is filled when it is at most ``limit``
+    steps from the present value before it or from the one after it.  Before
+    the first or after the last present value, positions within ``limit``
+    steps copy that value.  Positions are consecutive integers along a spine.
+    """
+    keys = list(keys)
+    back = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.partitionBy(*keys).orderBy(position).rowsBetween(0, Window.unboundedFollowing)
+    out = df
+    pos = F.col(position)
+    for c in cols:
+        prev_v = F.last(F.col(c), ignorenulls=True).over(back)
+        prev_p = F.last(F.when(F.col(c).isNotNull(), pos), ignorenulls=True).over(back)
+        next_v = F.first(F.col(c), ignorenulls=True).over(ahead)
+        next_p = F.first(F.when(F.col(c).isNotNull(), pos), ignorenulls=True).over(ahead)
+        out = out.withColumns({"_pv": prev_v, "_pp": prev_p, "_nv": next_v, "_np": next_p})
+        near_prev = (pos - F.col("_pp")) <= limit
+        near_next = (F.col("_np") - pos) <= limit
+        both = F.col("_pp").isNotNull() & F.col("_np").isNotNull()
+        interp = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * (pos - F.col("_pp")) / (F.col("_np") - F.col("_pp"))
+        filled = (
+            F.when(F.col(c).isNotNull(), F.col(c))
+            .when(both & (F.col("_np") == F.col("_pp")), F.col("_pv"))
+            .when(both & (near_prev | near_next), interp)
+            .when(F.col("_pp").isNull() & F.col("_np").isNotNull() & near_next, F.col("_nv"))
+            .when(F.col("_np").isNull() & F.col("_pp").isNotNull() & near_prev, F.col("_pv"))
+        )
+        out = out.withColumn(c, filled).drop("_pv", "_pp", "_nv", "_np")
+    return out
+
+
+def gaps_between(df: DataFrame, keys: Sequence[str], ts: str, min_seconds: float) -> DataFrame:
+    """Pairs of consecutive distinct instants of a key more than ``min_seconds`` apart."""
+    keys = list(keys)
+    pts = df.select(*keys, ts).where(F.col(ts).isNotNull()).distinct()
+    w = Window.partitionBy(*keys).orderBy(ts)
+    nxt = pts.withColumn("_next", F.lead(ts).over(w))
+    secs = (F.unix_micros(F.col("_next")) - F.unix_micros(F.col(ts))) / 1e6
+    return nxt.where(F.col("_next").isNotNull() & (secs > min_seconds)).select(
+        *keys, F.col(ts).alias("gap_start"), F.col("_next").alias("gap_end"), secs.alias("gap_seconds"))
