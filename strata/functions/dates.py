@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Regular expressions that a value must match in full before it is parsed
@@ -52,3 +52,59 @@ def truncate_instant_to_hour(instant: Column) -> Column:
     micros = F.unix_micros(instant)
     hour = F.lit(3_600_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, hour))
+
+
+def _nth_weekday(year: Column, month: int, weekday: str, n: int) -> Column:
+    """The n-th given weekday of a month (n counted from 1)."""
+    first = F.next_day(F.date_sub(F.make_date(year, F.lit(month), F.lit(1)), 1), weekday)
+    return F.date_add(first, 7 * (n - 1))
+
+
+def _last_weekday(year: Column, month: int, last_day: int, weekday: str) -> Column:
+    return F.next_day(F.date_sub(F.make_date(year, F.lit(month), F.lit(last_day)), 7), weekday)
+
+
+def _observed(day: Column) -> Column:
+    """A fixed-date holiday on Saturday is observed on Friday, on Sunday on Monday."""
+    dow = F.dayofweek(day)
+    return F.when(dow == 7, F.date_sub(day, 1)).when(dow == 1, F.date_add(day, 1)).otherwise(day)
+
+
+# First year Juneteenth National Independence Day is a federal holiday.
+JUNETEENTH_FROM = 2021
+
+
+def federal_holidays(year: Column) -> Column:
+    """Observed dates of the eleven US federal holidays of a year, as an array of dates.
+
+    New Year's Day observed on a Friday falls in the previous year, so callers
+    should include the year after their last date.
+    """
+    def fixed(month: int, day: int) -> Column:
+        return _observed(F.make_date(year, F.lit(month), F.lit(day)))
+
+    days = [
+        fixed(1, 1),
+        _nth_weekday(year, 1, "Mon", 3),
+        _nth_weekday(year, 2, "Mon", 3),
+        _last_weekday(year, 5, 31, "Mon"),
+        F.when(year >= JUNETEENTH_FROM, fixed(6, 19)),
+        fixed(7, 4),
+        _nth_weekday(year, 9, "Mon", 1),
+        _nth_weekday(year, 10, "Mon", 2),
+        fixed(11, 11),
+        _nth_weekday(year, 11, "Thu", 4),
+        fixed(12, 25),
+    ]
+    return F.filter(F.array(*days), lambda d: d.isNotNull())
+
+
+def holiday_table(dates: DataFrame, date_col: str) -> DataFrame:
+    """Observed federal holiday dates for every year the dates touch, plus the year after.
+
+    One row per holiday date; eleven rows per year, so its size is bounded by
+    the calendar span of the data, not by the number of rows.
+    """
+    years = dates.select(F.year(date_col).alias("_y")).where(F.col("_y").isNotNull()).distinct()
+    years = years.select(F.explode(F.array(F.col("_y"), F.col("_y") + 1)).alias("_y")).distinct()
+    return years.select(F.explode(federal_holidays(F.col("_y"))).alias("holiday_date")).distinct()

@@ -31,6 +31,28 @@ def day_number(date_col: str | Column) -> Column:
     return F.unix_date(c.cast("date"))
 
 
+def daily_window_means(df: DataFrame, keys: Sequence[str], date_col: str, value_col: str,
+                       windows: Sequence[tuple[str, int, int, int]]) -> DataFrame:
+    """Per key and date present in ``df``: the mean of values dated d-first .. d-last for each window.
+
+    ``windows`` holds ``(name, first_day, last_day, min_count)``; the mean is
+    null unless at least ``min_count`` present values fall in the window.
+    Raw rows are reduced to one (sum, count) row per key and day before the
+    range frames run, and all windows share one sort of that daily table.
+    """
+    keys = list(keys)
+    daily = df.groupBy(*keys, date_col).agg(
+        F.sum(F.col(value_col).cast("double")).alias("_ds"), F.count(value_col).alias("_dc"))
+    order = day_number(date_col)
+    cols = []
+    for name, first, last, min_count in windows:
+        w = Window.partitionBy(*keys).orderBy(order).rangeBetween(-first, -last)
+        total = F.sum("_ds").over(w)
+        count = F.coalesce(F.sum("_dc").over(w), F.lit(0))
+        cols.append(F.when(count >= F.lit(max(min_count, 1)), total / count).alias(name))
+    return daily.select(*keys, date_col, *cols)
+
+
 def trailing_day_mean(df: DataFrame, keys: Sequence[str], date_col: str, value_col: str,
                       first_day: int, last_day: int, mean_name: str, count_name: str,
                       min_count: int = 1) -> DataFrame:
