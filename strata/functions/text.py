@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Elements removed with their content, and comments; case-insensitive, across lines,
 # each up to its first closing tag.
@@ -84,7 +85,7 @@ def absolute_link(page_url: Column, link: Column) -> Column:
             .when(link.startswith("/"), F.concat(url_origin(page_url), link)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkd(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFKD", s) if isinstance(s, str) else s)
 

@@ -357,7 +357,7 @@ def document_svd_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return svd_components(weights, arr)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _stem_words(words: pd.Series) -> pd.Series:
     return words.map(porter_stem)
 
