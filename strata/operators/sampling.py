@@ -77,3 +77,33 @@ def holdout_split(df: DataFrame, id_cols: Sequence[str], fraction: float, seed:
     flagged = flag_first_k(df, id_cols, k, seed, "_test", **kwargs)
     return flagged.withColumn("split", F.when(F.col("_test"), F.lit(test_label)).otherwise(F.lit(train_label))).drop(
         "_test")
+
+
+def stratified_folds(df: DataFrame, label: str, id_cols: Sequence[str], folds: int, seed: int,
+                     rows_per_bucket: int = 100_000) -> DataFrame:
+    """Add ``fold`` (0..folds-1): within each label, rows in seeded hash order are dealt round-robin.
+
+    Each label's class sizes differ by at most one row between folds.  The rank
+    of a row within its label is found without a global sort: rows go to hash
+    range buckets, bucket sizes are counted, and each row's rank is its
+    bucket's offset plus its position inside the bucket, which is the only
+    part that is sorted.
+    """
+    id_cols = list(id_cols)
+    copy = F.row_number().over(Window.partitionBy(*id_cols).orderBy(*id_cols))
+    rows = materialize(df.withColumn("_h", seeded_hash(seed, id_cols)).withColumn("_copy", copy))
+    n = rows.count()
+    n_buckets = max(1, math.ceil(n / rows_per_bucket))
+    # Hashes are uniform over the signed 64-bit range; buckets are equal slices of it.
+    width = (2 ** 64) // n_buckets
+    bucket = F.least(F.lit(n_buckets - 1), F.floor((F.col("_h").cast("double") + float(2 ** 63)) / float(width)))
+    rows = rows.withColumn("_bucket", bucket.cast("int"))
+    sizes = rows.groupBy(label, "_bucket").count()
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("count").over(
+        Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_h", *id_cols, "_copy"))
+    ranked = rows.withColumn("_local", local).join(F.broadcast(offsets.select(label, "_bucket", "_offset")),
+                                                   [label, "_bucket"])
+    rank = F.col("_offset") + F.col("_local") - 1
+    return ranked.withColumn("fold", F.pmod(rank, F.lit(folds)).cast("int")).drop(
+        "_h", "_copy", "_bucket", "_local", "_offset")

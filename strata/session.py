@@ -77,3 +77,37 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class StepStore:
+    """Keeps the current table of an iterative job, persisted between steps.
+
+    Each step's table is persisted (memory, spilling to disk) and the previous
+    one released; every ``checkpoint_every`` steps the table is checkpointed to
+    the session's reliable checkpoint folder instead, so lineage stays short and
+    a lost executor costs at most that many steps of recomputation.
+    """
+
+    def __init__(self, checkpoint_every: int = 10):
+        self.every = checkpoint_every
+        self.steps = 0
+        self.current: DataFrame | None = None
+
+    def put(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+
+        self.steps += 1
+        previous = self.current
+        if self.steps % self.every == 0:
+            stored = materialize(df)
+        else:
+            stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+            stored.count()
+        if previous is not None and previous.is_cached:
+            previous.unpersist()
+        self.current = stored
+        return stored
+
+    def release(self) -> None:
+        if self.current is not None and self.current.is_cached:
+            self.current.unpersist()
