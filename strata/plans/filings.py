@@ -394,3 +394,138 @@ def document_lemmas(spark: SparkSession, data_dir: str, lemmas: DataFrame | None
     per_doc = j.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("position", "lemma"))).alias("_l"))
     return per_doc.select("url", F.array_join(F.transform("_l", lambda s: s["lemma"]), " ").alias("lemmatized_text"),
                           F.size("_l").cast("bigint").alias("n_tokens"))
+
+
+# -- management's discussion sections ----------------------------------------------------
+
+# Heading of the management's discussion and analysis section (apostrophe optional or curly).
+MDNA_HEADING = r"management(?:&#?\w+;|\W){0,3}s\s+discussion"
+# Sections ending the discussion when named, else any next item heading.
+MDNA_NAMED_END = r"\bitem\s*7a\b|\bitem\s*8\b"
+MDNA_ANY_END = r"\bitem\s*\d"
+# A heading followed by another item within this many characters is a contents entry.
+CONTENTS_WINDOW = 200
+MIN_SECTION_CHARS = 500
+
+
+def _anchor_section(html: F.Column) -> F.Column:
+    """Text between the contents-table anchors of the discussion row and the next item row."""
+    row = F.regexp_extract(html, r"(?is)<tr\b(?:(?!</tr>).)*?" + MDNA_HEADING + r".*?</tr>", 0)
+    first = F.regexp_extract(row, r"(?is)href\s*=\s*[\"']#([^\"']+)[\"']", 1)
+    after = F.substring(html, F.position(row, html) + F.length(row), F.lit(1 << 30))
+    nxt = F.regexp_extract(after, r"(?is)<tr\b(?:(?!</tr>).)*?\bitem\b(?:(?!</tr>).)*?href\s*=\s*[\"']#([^\"']+)[\"']", 1)
+    start = F.position(F.concat(F.lit('name="'), first, F.lit('"')), html)
+    end = F.position(F.concat(F.lit('name="'), nxt, F.lit('"')), html, start + 1)
+    section = F.substring(html, start, end - start)
+    ok = (row != "") & (first != "") & (nxt != "") & (start > 0) & (end > start)
+    return F.when(ok, html_to_text(F.concat(F.lit("<a "), section)))
+
+
+def _pattern_section(text: F.Column) -> F.Column:
+    """From the first discussion heading not followed by an item within 200 characters,
+    up to a named next section, else up to any next item heading, else the end."""
+    head = r"(?is)(" + MDNA_HEADING + r"(?:(?!\bitem\b).){" + str(CONTENTS_WINDOW) + r"}.*?)"
+    named = F.regexp_extract(text, head + r"(?=" + MDNA_NAMED_END + r")", 1)
+    any_item = F.regexp_extract(text, head + r"(?=" + MDNA_ANY_END + r"|$)", 1)
+    return F.coalesce(F.when(named != "", named), F.when(any_item != "", any_item))
+
+
+def mdna_sections(pages: DataFrame) -> DataFrame:
+    docs = pages.where(~F.col("url").endswith(INDEX_PAGE_SUFFIX))
+    text = html_to_text(F.col("html"))
+    out = docs.select("url", _anchor_section(F.col("html")).alias("_a"), _pattern_section(text).alias("_p"))
+    approach = F.when(F.col("_a").isNotNull() & (F.col("_a") != ""), "anchor").when(
+        F.col("_p").isNotNull(), "pattern").otherwise("none")
+    section = F.when(approach == "anchor", F.col("_a")).when(approach == "pattern", F.trim(F.col("_p")))
+    return out.select("url", approach.alias("approach"), section.alias("section_text")).withColumn(
+        "n_chars", F.coalesce(F.length("section_text"), F.lit(0)).cast("bigint")).withColumn(
+        "saved", F.col("n_chars") > MIN_SECTION_CHARS)
+
+
+def mdna_section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The management's discussion section of every annual report, with the approach that found it."""
+    return mdna_sections(latest_pages(read_table(spark, data_dir, "filing_pages")))
+
+
+# Ordered cleaning rules for section text: (pattern, replacement).
+CLEANING_RULES = [
+    (r"\\[ntr]|\s+", " "),                          # escaped and real white space
+    (r"(?i)['\u2019]s\b", ""),                       # possessives
+    (r"\.(?=\S)", ". "),                             # a space after every period
+    (r"(\d)(?=[A-Za-z])", "$1 "),                    # digits glued to letters
+    (r"(?i)\ba\s+name\s*=\s*\S+|#\w+", " "),         # anchor remnants
+    (r"\([^()]{0,20}\)", " "),                       # short parentheses
+    (r"<[^>]*>|&#?\w+;", " "),                       # markup debris
+    (r"\b[A-Z]{2,}\b", " "),                         # all-caps words
+    (r"(?<=[a-z,;] )[A-Z][a-z]+", " "),              # capitalised words inside sentences
+]
+LETTER_RULES = [
+    (r"[^A-Z\s]", " "),                              # letters only
+    (r"\b[A-Z]\b", " "),                             # single letters
+    (r"\s+", " "),                                   # repeated spaces
+]
+
+
+def clean_section_text(text: F.Column) -> F.Column:
+    out = text
+    for pattern, repl in CLEANING_RULES:
+        out = F.regexp_replace(out, pattern, repl)
+    out = F.upper(out)
+    for pattern, repl in LETTER_RULES:
+        out = F.regexp_replace(out, pattern, repl)
+    return F.trim(out)
+
+
+def mdna_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned section text, its tokens with stop words removed, and the token count."""
+    sections = mdna_section_extract(spark, data_dir).where(F.col("saved"))
+    stops = _stop_words(spark, data_dir)
+    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
+    cleaned = sections.select("url", clean_section_text(F.col("section_text")).alias("clean_text"))
+    tokens = F.filter(F.split(F.col("clean_text"), " "), lambda t: (t != "") & ~F.array_contains(stop_arr, t))
+    out = cleaned.withColumn("tokens", tokens)
+    return out.withColumn("clean_text", F.array_join("tokens", " ")).withColumn(
+        "n_tokens", F.size("tokens").cast("bigint")).where(F.length("clean_text") > MIN_SECTION_CHARS)
+
+
+# -- cohort text ---------------------------------------------------------------------------
+
+def cohort_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort firm-years with their filing, main document link and document text."""
+    cohort = materialize(matched_cohort(spark, data_dir))
+    selected = select_cohort_filings(filing_records(spark, data_dir), cohort)
+    latest = deduplicate(selected, ["cik", "year"],
+                         [F.col("date_filed").desc(), F.col("index_file").desc(), F.col("line_no").desc()])
+    pages = latest_pages(read_table(spark, data_dir, "filing_pages"))
+    links = resolve_links(pages)
+    texts = pages.select(F.col("url").alias("document_url"), html_to_text(F.col("html")).alias("doc_text"))
+    c = cohort.withColumn("year", F.year("datadate"))
+    j = c.join(latest.select("cik", "year", F.col("url").alias("filing_url")), ["cik", "year"], "left")
+    j = j.join(links.withColumnRenamed("page_url", "filing_url"), "filing_url", "left")
+    j = j.join(texts, "document_url", "left")
+    return j.select("gvkey", "datadate", "cik", "bankrupt", "filing_url", "document_url", "doc_text")
+
+
+def filing_text_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge each cohort firm-year's filing links and document text into the cohort text table."""
+    target = table_dir or f"{work_dir(spark)}/strata_tables/cohort_filing_text"
+    updates = cohort_texts(spark, data_dir)
+    return merge_latest(spark, target, updates, ["gvkey", "datadate"], [F.col("filing_url").asc_nulls_last()],
+                        prefer_updates=True)
+
+
+def bankruptcy_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole filings job: cohort firm-years with their document's lexicon z-scores and two latent components."""
+    texts = materialize(cohort_texts(spark, data_dir))
+    docs = texts.where(F.col("doc_text").isNotNull()).select(F.col("document_url").alias("url"),
+                                                             F.col("doc_text").alias("text")).distinct()
+    arr = materialize(token_arrays(docs, _stop_words(spark, data_dir)))
+    scores = lexicon_scores(arr, read_table(spark, data_dir, "lexicon"))
+    wide = scores.groupBy("url").agg(F.first("n_tokens").alias("n_tokens"),
+                                     *[F.max(F.when(F.col("category") == c, F.col("score_z"))).alias(f"{c}_z")
+                                       for c in CATEGORIES])
+    comps = svd_components(materialize(tfidf_weights(arr)), arr)
+    out = texts.join(wide.withColumnRenamed("url", "document_url"), "document_url", "left").join(
+        comps.withColumnRenamed("url", "document_url"), "document_url", "left")
+    return out.select("gvkey", "datadate", "cik", "bankrupt", "document_url", "n_tokens",
+                      *[f"{c}_z" for c in CATEGORIES], "component_1", "component_2")

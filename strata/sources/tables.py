@@ -60,7 +60,7 @@ def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, i
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 order: Sequence[Column]) -> DataFrame:
+                 order: Sequence[Column], prefer_updates: bool = False) -> DataFrame:
     """Merge ``updates`` into the table at ``path``, keeping the first row per key under ``order``.
 
     The result is written as a new version folder next to the old ones; the
@@ -69,9 +69,12 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     rows.  Returns the new version.
     """
     current, version = current_version(spark, path)
-    combined = updates if current is None else current.select(updates.columns).unionByName(updates)
+    fresh = updates.withColumn("_src", F.lit(0))
+    combined = fresh if current is None else current.select(updates.columns).withColumn(
+        "_src", F.lit(1)).unionByName(fresh)
+    order = ([F.col("_src").asc()] if prefer_updates else []) + list(order)
     w = Window.partitionBy(*keys).orderBy(*order)
-    merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
     new_version = version + 1
     merged.withColumn(VERSION_COL, F.lit(new_version)).write.mode("append").partitionBy(VERSION_COL).parquet(path)
     back = spark.read.parquet(path).where(F.col(VERSION_COL) == new_version).drop(VERSION_COL)
