@@ -218,3 +218,27 @@ def firm_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for m in STATEMENT_MEASURES
     ]
     return df.select("gvkey", "datadate", "cik", F.inline(F.array(*structs)))
+
+
+# Multiple imputation settings of the pooled expected-sales regression.
+MICE_IMPUTATIONS = 5
+MICE_SWEEPS = 5
+MICE_DONORS = 5
+MICE_SEED = 1
+
+
+def panel_mice_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected-sales regression pooled over chained-equation imputations of the scaled terms.
+
+    Rows are the consecutive firm-years with an industry; missing response and
+    term values are imputed by predictive mean matching, each completed copy is
+    fitted, and the estimates are pooled with Rubin's rules.
+    """
+    from strata.operators.imputation import mice_pmm, pool_estimates
+
+    rows = abnormal_sales_feature_rows(firm_years(spark, data_dir)).where(F.col("sic2").isNotNull())
+    cols = ["scaled_sales", *REGRESSION_TERMS]
+    completed = mice_pmm(rows, cols, ["gvkey", "datadate"], m=MICE_IMPUTATIONS, sweeps=MICE_SWEEPS,
+                         donors=MICE_DONORS, seed=MICE_SEED)
+    coef = ols_fit(completed, "scaled_sales", REGRESSION_TERMS, keys=["imp"]).coefficients()
+    return pool_estimates(coef, MICE_IMPUTATIONS)
