@@ -164,3 +164,29 @@ def test_holdout_split_exact_size_and_stable(spark):
         return (r["u"], r["p"], r["split"])
 
     assert sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
+
+
+def test_mice_keeps_observed_cells_and_fills_missing(spark):
+    from strata.operators.imputation import mice_pmm, pool_estimates
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(60):
+        a = float(rng.normal())
+        b = 2 * a + float(rng.normal()) * 0.1
+        rows.append((i, None if i % 7 == 0 else a, None if i % 11 == 0 else b))
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    out = mice_pmm(df, ["a", "b"], ["id"], m=2, sweeps=1)
+    got = out.collect()
+    assert len(got) == 120 and all(r["a"] is not None and r["b"] is not None for r in got)
+    observed_a = {r[0]: r[1] for r in rows if r[1] is not None}
+    for r in got:
+        if r["id"] in observed_a:
+            assert r["a"] == observed_a[r["id"]]
+        else:
+            assert r["a"] in set(observed_a.values())
+    coef = spark.createDataFrame([("x", 1.0, 0.5, 10), ("x", 3.0, 0.5, 10)],
+                                 "term string, estimate double, std_error double, n_obs long")
+    pooled = pool_estimates(coef, 2).first()
+    assert pooled["estimate"] == pytest.approx(2.0)
+    assert pooled["std_error"] == pytest.approx(math.sqrt(0.25 + 1.5 * 2.0))
