@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.distributions import f_sf, t_two_sided_p
-from strata.session import ensure_checkpoint_dir
+from strata.session import materialize
 
 _ONE_GROUP = "_strata_one_group"
 
@@ -67,11 +67,22 @@ class OlsFit:
         for k in self.keys:
             complete = complete & F.col(k).isNotNull()
         # The fit passes over the rows several times (means, cross-products,
-        # residual sums); a reliable checkpoint keeps them from recomputing the
-        # upstream plan and survives the loss of an executor.
-        ensure_checkpoint_dir(df.sparkSession)
-        self.rows = selected.where(complete).checkpoint(eager=True)
-        self.model = self._solve().checkpoint(eager=True)
+        # residual sums); keeping them avoids recomputing the upstream plan.
+        self.rows = materialize(selected.where(complete))
+        model = self._solve()
+        self.model = materialize(model) if self.keys else model
+
+    def _per_group(self, table: DataFrame, fn, schema: T.StructType) -> DataFrame:
+        """Run ``fn`` on each group's one-row aggregate.
+
+        Per-group fits run in ``applyInPandas`` so groups spread over tasks; a
+        single fit's aggregate is one row of p x p numbers and is solved in
+        the driver process directly.
+        """
+        if self.keys:
+            return table.groupBy(*self.gcols).applyInPandas(fn, schema)
+        spark = table.sparkSession
+        return spark.createDataFrame(fn(table.toPandas()), schema)
 
     # -- fitting -----------------------------------------------------------
     def _solve(self) -> DataFrame:
@@ -142,7 +153,7 @@ class OlsFit:
                 out.append(row)
             return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-        return cp.groupBy(*g).applyInPandas(solve, schema)
+        return self._per_group(cp, solve, schema)
 
     # -- residual pass -----------------------------------------------------
     def _fitted_rows(self) -> DataFrame:
@@ -261,7 +272,7 @@ class OlsFit:
                     out.append(row)
             return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-        return table.groupBy(*g).applyInPandas(finish, schema)
+        return self._per_group(table, finish, schema)
 
     # -- fit summary ----------------------------------------------------------
     def summary(self, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -70,13 +70,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's reliable checkpoint folder and return it.
+    """Compute ``df`` once and keep it (memory, spilling to disk) for the reads that follow.
 
-    Used where a plan reads the same intermediate table several times: the
-    upstream work runs once, and the lineage restarts from shared storage.
+    Used where a plan reads the same intermediate table several times, so the
+    upstream work runs once; lost blocks are recomputed from lineage.  Long
+    iterative jobs cut their lineage with :class:`StepStore`, which checkpoints.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored.count()
+    return stored
 
 
 class StepStore:

@@ -190,3 +190,34 @@ def test_mice_keeps_observed_cells_and_fills_missing(spark):
     pooled = pool_estimates(coef, 2).first()
     assert pooled["estimate"] == pytest.approx(2.0)
     assert pooled["std_error"] == pytest.approx(math.sqrt(0.25 + 1.5 * 2.0))
+
+
+def test_ols_per_group_and_summary(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for g, slope in [(1, 2.0), (2, -1.0)]:
+        for t in range(40):
+            x = float(rng.normal())
+            rows.append((g, t, x, 3.0 + slope * x + float(rng.normal()) * 0.5))
+    df = spark.createDataFrame(rows, "g long, t int, x double, y double")
+    fit = ols_fit(df, "y", ["x"], keys=["g"], carry=["t"])
+    coef = {(r["g"], r["term"]): r for r in fit.coefficients().collect()}
+    summ = {r["g"]: r for r in fit.summary(order_by=["t"]).collect()}
+    for g in (1, 2):
+        sub = sorted([r for r in rows if r[0] == g], key=lambda r: r[1])
+        X = np.column_stack([np.ones(len(sub)), [r[2] for r in sub]])
+        y = np.array([r[3] for r in sub])
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        e = y - X @ beta
+        assert coef[(g, "x")]["estimate"] == pytest.approx(beta[1], rel=1e-9)
+        assert coef[(g, "x")]["p_value"] < 1e-6
+        assert summ[g]["durbin_watson"] == pytest.approx(np.sum(np.diff(e) ** 2) / np.sum(e ** 2), rel=1e-9)
+        assert 0 <= summ[g]["f_p_value"] < 1e-6
+
+
+def test_t_and_f_tail_probabilities():
+    from strata.functions.distributions import f_sf, t_two_sided_p
+
+    assert t_two_sided_p(2.0, 10) == pytest.approx(0.073388, abs=1e-6)
+    assert t_two_sided_p(1.959964, 1e7) == pytest.approx(0.05, abs=1e-5)
+    assert f_sf(3.0, 2, 20) == pytest.approx(0.072484, abs=1e-6)
