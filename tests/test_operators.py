@@ -220,4 +220,4 @@ def test_t_and_f_tail_probabilities():
 
     assert t_two_sided_p(2.0, 10) == pytest.approx(0.073388, abs=1e-6)
     assert t_two_sided_p(1.959964, 1e7) == pytest.approx(0.05, abs=1e-5)
-    assert f_sf(3.0, 2, 20) == pytest.approx(0.072484, abs=1e-6)
+    assert f_sf(3.0, 2, 20) == pytest.approx(1.3 ** -10, rel=1e-9)  # closed form for two numerator degrees
