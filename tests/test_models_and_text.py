@@ -132,3 +132,21 @@ def test_document_tokens_and_tfidf_match_python(spark, sf0001):
         norm = math.sqrt(sum(v * v for v in raw.values()))
         for t, v in raw.items():
             assert got[(url, t)] == pytest.approx(v / norm)
+
+
+def test_credit_confusion_laws(spark, odd):
+    split = credit.credit_holdout_split(spark, odd)
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    for job in (credit.credit_default_tree, credit.credit_random_forest):
+        cells = job(spark, odd).collect()
+        assert len(cells) == 8
+        for s, n in sizes.items():
+            part = [c for c in cells if c["split"] == s]
+            assert sum(c["n"] for c in part) == n
+        valid = [c for c in cells if c["split"] == "validation"]
+        majority = max(sum(c["n"] for c in valid if c["actual"] == a) for a in (0, 1)) / sizes["validation"]
+        accuracy = sum(c["n"] for c in valid if c["actual"] == c["predicted"]) / sizes["validation"]
+        assert accuracy >= majority - 0.02
+    knn = credit.credit_knn_classify(spark, odd).collect()
+    assert len(knn) == sizes["validation"]
+    assert all(0 <= r["n_positive"] <= 5 and r["predicted"] == int(r["n_positive"] >= 3) for r in knn)
