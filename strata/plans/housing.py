@@ -62,10 +62,20 @@ def single_unit_buildings(buildings: DataFrame) -> DataFrame:
     ).withColumn("zip5", F.substring("zip_code", 1, 5))
 
 
-def prepared_sales_with_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared sales keeping every building column, one row per (major, minor, sale_date)."""
-    sales = arms_length_sales(read_table(spark, data_dir, "property_sales"))
-    buildings = single_unit_buildings(read_table(spark, data_dir, "residential_buildings"))
+# Building columns the prepared sales need.
+PREPARED_BUILDING_COLUMNS = ["major", "minor", "bldg_nbr", "zip_code", "nbr_living_units", "sq_ft_tot_living",
+                             "yr_built", "yr_renovated"]
+
+
+def prepared_sales_with_buildings(spark: SparkSession, data_dir: str,
+                                  extra_building_cols: list[str] | None = None) -> DataFrame:
+    """Prepared sales with the building columns they need (plus ``extra_building_cols``),
+    one row per (major, minor, sale_date).  Only those columns are read from the scans."""
+    sale_cols = ["excise_tax_nbr", "major", "minor", "document_date", "sale_price", "sale_warning",
+                 *SALE_CODES]
+    sales = arms_length_sales(read_table(spark, data_dir, "property_sales").select(*sale_cols))
+    bcols = list(dict.fromkeys(PREPARED_BUILDING_COLUMNS + list(extra_building_cols or [])))
+    buildings = single_unit_buildings(read_table(spark, data_dir, "residential_buildings").select(*bcols))
     joined = sales.join(buildings, ["major", "minor"])
     rest = [c for c in joined.columns if c not in ("major", "minor", "sale_date", "excise_tax_nbr", "bldg_nbr")]
     one = deduplicate(joined, ["major", "minor", "sale_date"],
@@ -178,7 +188,8 @@ def building_condition_dummies(spark: SparkSession, data_dir: str, max_levels: i
 
 def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of log sale price on building, age and year terms and the log trailing local price."""
-    full = prepared_sales_with_buildings(spark, data_dir)
+    building_terms = [t for t in PRICE_TERMS if t.startswith(("sq_ft", "brick", "condition"))]
+    full = prepared_sales_with_buildings(spark, data_dir, building_terms)
     trailing = trailing_prices(full.select(*PREPARED_COLUMNS)).select(
         "major", "minor", "sale_date", "avg_price_per_sq_ft")
     rows = full.where(F.col("transaction_year") <= 2017).join(trailing, ["major", "minor", "sale_date"])
