@@ -24,7 +24,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 BUCKETS = 10_000
 SMOOTHING = 1.0  # added to every bucket's count
-MIN_SCORE = -0.3  # ordinary text scores about 0, text unlike the trusted documents well below
+MIN_SCORE = -0.12  # ordinary text scores about 0 and hardly ever below -0.1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,36 +32,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _features(documents: DataFrame, text_col: str) -> DataFrame:
-    """Add ``q_words`` (words), ``q_hashes`` (a hash per word) and ``q_pairs`` (a hash per pair of neighbours)."""
-    zero = F.lit(0).cast("long")
-    words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD), F.lit(0))
-    named = documents.withColumn("q_words", words)
-    named = named.withColumn("q_hashes", F.transform("q_words", lambda w: F.xxhash64(w)))
-    later = F.slice("q_hashes", 2, F.greatest(F.size("q_hashes") - 1, F.lit(0)))
-    pairs = F.zip_with("q_hashes", later, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)).otherwise(zero))
-    return named.withColumn("q_pairs", F.slice(pairs, 1, F.greatest(F.size("q_hashes") - 1, F.lit(0))))
+def _with_hashes(words: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Hand a hash per word and a hash per pair of neighbours to ``body``.
 
+    The arrays are bound inside one expression.  As columns of their own, a later
+    filter could make Spark compute them again for every element that refers to them.
+    """
+
+    def pairs(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - 1, F.lit(0))
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 2, count), lambda a, b: F.xxhash64(a, b))
+
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _let(pairs(h), lambda p: body(h, p)))
+
+
+def _words(text_col: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(WORD), F.lit(0))
 
-def _repeated_words(size: Column) -> Column:
+
+def _repeated_words(hashes: Column, pairs: Column) -> Column:
     """Words inside five-word windows that occur at least twice.
 
     Each window becomes one number, its hash above its place, so that sorting
     brings equal windows together and the places of repeats can be read off.
     """
-    bits = F.ceil(F.log2(size + 1)).cast("int")
-    starts = F.slice("q_pairs", 1, F.greatest(size - WINDOW + 1, F.lit(0)))
-    windows = F.transform(starts, lambda pair, i: F.coalesce(F.xxhash64(
-        pair, F.get("q_pairs", i + 2), F.get("q_hashes", i + 4)), F.lit(0).cast("long")))
+    bits = F.ceil(F.log2(F.size(hashes) + 1)).cast("int")
+    starts = F.slice(pairs, 1, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
+    windows = F.transform(starts, lambda pair, i: F.xxhash64(pair, F.get(pairs, i + 2), F.get(hashes, i + 4)))
+
+    def same(a: Column, b: Column) -> Column:
+        return F.coalesce(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits) == 0, F.lit(False))
 
     def places(windows: Column) -> Column:
         packed = F.transform(windows, lambda w, i: F.call_function("shiftleft", w, bits).bitwiseOR(i.cast("long")))
-        return _let(F.sort_array(packed), lambda order: F.filter(order, lambda x, i: _same(x, F.get(order, i - 1)) | _same(
-            x, F.get(order, i + 1))))
-
-    def _same(a: Column, b: Column) -> Column:
-        high = F.call_function("shiftrightunsigned", a.bitwiseXOR(b), bits)
-        return F.coalesce(high == 0, F.lit(False))
+        return _let(F.sort_array(packed), lambda order: F.filter(
+            order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1))))
 
     def covered(found: Column) -> Column:
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
@@ -86,8 +91,9 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_
     marked = trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
     rows = documents.select(id_col, text_col).join(
         broadcast_if_small(marked), F.col(id_col) == F.col("trusted_id"), "left")
-    hashed = _features(rows, text_col).select(
-        F.col("trusted_id").isNotNull().alias("good"), F.explode(F.concat("q_hashes", "q_pairs")).alias("hash"))
+    hashed = rows.select(
+        F.col("trusted_id").isNotNull().alias("good"),
+        F.explode(_with_hashes(_words(text_col), lambda hashes, pairs: F.concat(hashes, pairs))).alias("hash"))
     counts = hashed.groupBy(F.pmod("hash", F.lit(BUCKETS)).alias("bucket")).agg(
         F.count("*").alias("all"), F.count_if("good").alias("good")).collect()  # at most BUCKETS rows
     everything = sum(r["all"] for r in counts) + SMOOTHING * BUCKETS
@@ -110,18 +116,27 @@ def score_quality(
     empty text has no words, scores 0 and fails; null and repeated ids are kept;
     other columns are ignored.
     """
-    rows = _features(documents.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text")), "text")
-    size = F.size("q_words")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     table = F.array(*map(F.lit, weights))
-    total = F.aggregate(
-        F.concat("q_hashes", "q_pairs"), F.lit(0.0), lambda s, h: s + F.get(table, F.pmod(h, F.lit(len(weights))).cast("int")))
-    found = rows.select(
-        id_col, size.cast("long").alias("n_words"), F.length(F.array_join("q_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-        _repeated_words(size).alias("n_repeat_words"),
-        F.coalesce(F.try_divide(total, (F.size("q_hashes") + F.size("q_pairs")).cast("double")), F.lit(0.0)).alias("score"))
+
+    def mean_weight(hashes: Column, pairs: Column) -> Column:
+        def add(total: Column, h: Column) -> Column:
+            return total + F.get(table, F.pmod(h, F.lit(len(weights))).cast("int"))
+
+        total = F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), add), add)
+        return F.coalesce(F.try_divide(total, (F.size(hashes) + F.size(pairs)).cast("double")), F.lit(0.0))
+
+    def figures(words: Column) -> Column:
+        return _with_hashes(words, lambda hashes, pairs: F.struct(
+            F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _repeated_words(hashes, pairs).alias("n_repeat_words"), mean_weight(hashes, pairs).alias("score")))
+
+    text = F.coalesce(text_col, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    found = documents.select(
+        id_col, _let(_words(text_col), figures).alias("found"), F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"))
+    found = found.select(
+        id_col, "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "found.score")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
