@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.storage import broadcast_if_small, stored
 from strata.session import read_table
 
 ERROR_PERCENT = 7  # two or three changed words in an item of forty
@@ -148,6 +149,16 @@ def benchmark_matches(
     return found.withColumnRenamed("doc", id_col)
 
 
+def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Remove the documents that hold an item of ``items``; all columns stay.
+
+    Documents are told apart by id and text, so null and repeated ids are safe.
+    """
+    keyed = documents.withColumn("row_key", F.xxhash64(id_col, text_col))
+    found = stored(benchmark_matches(keyed, items, "row_key", text_col).select("row_key").distinct())
+    return keyed.join(broadcast_if_small(found), "row_key", "left_anti").select(*documents.columns)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold items of ``benchmark``, with each item's best place and edit distance."""
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

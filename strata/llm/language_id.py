@@ -50,8 +50,10 @@ class Direction:
     def run(self, steps: np.ndarray, logits: np.ndarray, order: range, trace: list | None = None) -> None:
         """Read ``steps`` (stretch bytes by stretches) in ``order`` and add each byte's logits."""
         h = np.zeros((HIDDEN, steps.shape[1]), dtype=np.float32)
+        places = steps.astype(np.intp)
         for t in order:
-            x = self.inputs.take(steps[t], axis=1)
+            x = np.empty((3 * HIDDEN, steps.shape[1]), dtype=np.float32)
+            self.inputs.take(places[t], axis=1, out=x, mode="clip")  # bytes are always in range
             u = self.state @ h
             gates = x[: 2 * HIDDEN]
             gates += u[: 2 * HIDDEN]

@@ -235,6 +235,25 @@ def jaccard_components(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def drop_near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
+) -> DataFrame:
+    """Keep one row of every group that :func:`jaccard_components` finds; all columns stay.
+
+    Rows are told apart by id and text, so null and repeated ids are safe; of rows
+    equal in both, one stays.  Rows without words are no copies of one another,
+    unless their ids are equal too.
+    """
+    keyed = documents.withColumn("row_key", F.xxhash64(id_col, text_col))
+    groups = stored(jaccard_components(keyed, "row_key", text_col, words, percent))
+    copies = groups.where("row_key <> component_id").select("row_key").distinct()
+    repeated = groups.groupBy("row_key").count().where("count > 1").select("row_key")
+    kept = keyed.join(broadcast_if_small(stored(copies)), "row_key", "left_anti")
+    repeated = broadcast_if_small(stored(repeated))
+    once = kept.join(repeated, "row_key", "left_anti")
+    return once.unionByName(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*documents.columns)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of ``documents`` that share at least 85 % of their four-word windows."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
