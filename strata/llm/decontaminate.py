@@ -154,9 +154,10 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc
 
     Documents are told apart by id and text, so null and repeated ids are safe.
     """
-    keyed = documents.withColumn("row_key", F.xxhash64(id_col, text_col))
-    found = stored(benchmark_matches(keyed, items, "row_key", text_col).select("row_key").distinct())
-    return keyed.join(broadcast_if_small(found), "row_key", "left_anti").select(*documents.columns)
+    keyed = documents.select(
+        F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("row_text"))
+    found = stored(benchmark_matches(keyed, items, "row_key", "row_text").select("row_key").distinct())
+    return keyed.join(broadcast_if_small(found), "row_key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

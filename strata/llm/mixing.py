@@ -141,13 +141,15 @@ def mixed_documents(
     that pass, joined by single spaces; other rows keep their text.
     """
     plan = mix_plan(documents, id_col, text_col, source_col).where("taken > 0").select("row_key", "copy", "size", "taken")
-    keyed = documents.withColumn("row_key", F.xxhash64(id_col, text_col, source_col))
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col, source_col).alias("row_key"))
     keyed = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
     passes = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
     rows = keyed.join(plan, ["row_key", "copy"]).withColumn("pass", F.explode(passes))
     left = F.col("taken") - (F.col("pass") - 1) * F.col("size")
-    part = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
-    return rows.withColumn(text_col, F.when(left < F.col("size"), part).otherwise(F.col(text_col))).select(*documents.columns)
+    text = F.col("row")[text_col]
+    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
+    text = F.when(left < F.col("size"), part).otherwise(text)
+    return rows.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,8 +196,10 @@ def sanitise_documents(documents: DataFrame, id_col: str = "doc_id", text_col: s
 
     spans = find_disclosures(documents, id_col, text_col).where("spans <> ''")
     spans = spans.groupBy(F.col("text_key").alias("found_key")).agg(F.first("spans").alias("found_spans"))
-    joined_rows = documents.join(broadcast_if_small(stored(spans)), F.xxhash64(text_col) == F.col("found_key"), "left")
-    return joined_rows.withColumn(text_col, masked(text_col, "found_spans")).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text_col).alias("found_key"))
+    rows = rows.join(broadcast_if_small(stored(spans)), "found_key", "left")
+    text = masked(F.col("row")[text_col], "found_spans")
+    return rows.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,14 +244,15 @@ def drop_near_duplicates(
     equal in both, one stays.  Rows without words are no copies of one another,
     unless their ids are equal too.
     """
-    keyed = documents.withColumn("row_key", F.xxhash64(id_col, text_col))
-    groups = stored(jaccard_components(keyed, "row_key", text_col, words, percent))
+    keyed = documents.select(
+        F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("row_text"))
+    groups = stored(jaccard_components(keyed, "row_key", "row_text", words, percent))
     copies = groups.where("row_key <> component_id").select("row_key").distinct()
     repeated = groups.groupBy("row_key").count().where("count > 1").select("row_key")
     kept = keyed.join(broadcast_if_small(stored(copies)), "row_key", "left_anti")
     repeated = broadcast_if_small(stored(repeated))
     once = kept.join(repeated, "row_key", "left_anti")
-    return once.unionByName(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*documents.columns)
+    return once.unionByName(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def assign_shards(df: DataFrame, key_col: str, limit: int = SHARD_BYTES) -> Data
     shuffled, except for rows on numbered pages.
     """
     added = ["row_bytes", "shard", "shard_page", "shard_bytes"]
-    df = df.drop(*added)
-    rows = df.withColumns({"shard_hash": F.xxhash64(key_col), "row_bytes": row_bytes(df)})
+    kept = df.drop(*(c for c in added if c != key_col))
+    rows = kept.select(F.struct("*").alias("row"), F.xxhash64(key_col).alias("shard_hash"), row_bytes(kept).alias("row_bytes"))
     keys, large, known = rows.select("shard_hash", "row_bytes"), None, 0
     depth, size = F.lit(None).cast("int"), F.lit(None).cast("long")
     placed = rows
@@ -84,7 +84,7 @@ def assign_shards(df: DataFrame, key_col: str, limit: int = SHARD_BYTES) -> Data
     placed = placed.withColumn("shard", F.substring(bits, F.lit(1), F.coalesce("shard_depth", F.lit(HASH_BITS))))
     whole = placed.withColumn("shard_page", F.lit(0).cast("long"))
     if large.isEmpty():
-        return whole.select(*df.columns, *added)
+        return whole.select("row.*", *added)
     # Pages are numbered within each input partition, so one frequent key never meets in one task.
     paged = placed.where("shard_depth is null").withColumn("part", F.spark_partition_id().cast("long"))
     same = Window.partitionBy("shard", "part", "row_bytes")
@@ -93,7 +93,7 @@ def assign_shards(df: DataFrame, key_col: str, limit: int = SHARD_BYTES) -> Data
     paged = paged.withColumn("shard_page", F.xxhash64("part", "row_bytes", "page"))
     paged = paged.withColumn(
         "shard_bytes", F.sum("row_bytes").over(Window.partitionBy("shard", "part", "row_bytes", "page")))
-    return whole.where("shard_depth is not null").select(*df.columns, *added).unionByName(paged.select(*df.columns, *added))
+    return whole.where("shard_depth is not null").select("row.*", *added).unionByName(paged.select("row.*", *added))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
