@@ -75,7 +75,8 @@ def first_table_link(html: Column, row: int, cell: int) -> Column:
     row_text = F.try_element_at(rows, F.lit(row + 1))
     cells = F.split(row_text, r"(?i)<t[dh]\b", -1)
     cell_text = F.try_element_at(cells, F.lit(cell + 1))
-    href = F.regexp_extract(cell_text, r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]*)""", 1)
+    link = F.regexp_extract(cell_text, r"(?is)<a\b[^>]*>?", 0)
+    href = F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]*)""", 1)
     return F.when(has_table & (href != ""), href)
 
 

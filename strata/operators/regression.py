@@ -84,6 +84,20 @@ class OlsFit:
         spark = table.sparkSession
         return spark.createDataFrame(fn(table.toPandas()), schema)
 
+    def _attach(self, table: DataFrame) -> DataFrame:
+        """The rows beside their group's line of ``table``.
+
+        Without keys there is one line of a few numbers; it enters the plan as
+        literals, because a join would send every row to the task of one key.
+        """
+        if self.keys:
+            return self.rows.join(table, self.gcols)
+        line = table.drop(*self.gcols)
+        found = line.head(1)
+        rows = self.rows if found else self.rows.where(F.lit(False))
+        return rows.withColumns({
+            f.name: F.lit(found[0][f.name] if found else None).cast(f.dataType) for f in line.schema.fields})
+
     # -- fitting -----------------------------------------------------------
     def _solve(self) -> DataFrame:
         p, xcols, g = self.p, self._xcols, self.gcols
@@ -92,7 +106,7 @@ class OlsFit:
             F.avg("_y").alias("_my"),
             *[F.avg(c).alias(f"_m{j}") for j, c in enumerate(xcols)],
         )
-        centred = self.rows.join(means, g).select(
+        centred = self._attach(means).select(
             *g,
             "_n",
             "_my",
@@ -160,7 +174,7 @@ class OlsFit:
         """Rows joined to their group's model with centred terms, fitted value, residual and leverage."""
         p, g = self.p, self.gcols
         ok = self.model.where("_ok")
-        r = self.rows.join(ok, g)
+        r = self._attach(ok)
         fitted = F.col("_beta")[0]
         for j in range(p):
             fitted = fitted + F.col("_beta")[j + 1] * F.col(f"_x{j}")

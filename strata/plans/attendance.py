@@ -17,7 +17,7 @@ from strata.functions.dates import holiday_table, parse_date_any
 from strata.operators.regression import ols_fit
 from strata.operators.timeseries import daily_window_means
 from strata.plans import weather
-from strata.session import materialize, new_output_dir, read_table, work_dir, write_table
+from strata.session import materialize, new_output_dir, read_table, write_table
 from strata.sources.tables import merge_latest, read_csv_exact, write_csv_exact
 
 # Header text marking an extra pre-paid column.
@@ -171,7 +171,7 @@ def workbook_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("file", "sheet").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     top = F.last(nonempty_top, ignorenulls=True).over(w)
     sub = F.coalesce(F.col("_sub"), F.lit(""))
-    name = F.trim(F.concat(F.coalesce(top, F.lit("")), F.lit(" "), sub))
+    name = F.regexp_replace(F.concat(F.coalesce(top, F.lit("")), F.lit(" "), sub), r"(?U)^\s+|\s+$", "")
     return full.select("file", "sheet", (F.col("_p") + 1).cast("int").alias("position"), "layout",
                        name.alias("name"))
 
@@ -361,11 +361,13 @@ def attendance_csv_export(spark: SparkSession, data_dir: str, output_dir: str |
 def attendance_daily_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge clean workbook days into the venue-day table; later workbooks replace earlier rows.
 
+    ``table_dir`` names the table to merge into; without it, a new table is made.
+
     The merge is idempotent: merging the same workbooks again yields the same
     table, and each merge writes a new version, so a stopped run leaves the
     previous version intact.
     """
-    target = table_dir or f"{work_dir(spark)}/strata_tables/attendance_daily"
+    target = table_dir or new_output_dir(spark, "attendance_daily")
     clean = clean_attendance(spark, data_dir).select(
         "site_id", "visit_date", "file", "sheet", "sheet_row", "total_visitors", "attendance",
         "education_attendance", "special_event_attendance", "happenings")

@@ -26,7 +26,7 @@ from strata.operators.cleaning import deduplicate, with_global_stats
 from strata.operators.joins import asof_latest_before
 from strata.operators.neighbours import knn_join
 from strata.plans.firm_panel import statement_rows
-from strata.session import materialize, new_output_dir, read_table, work_dir, write_table
+from strata.session import materialize, new_output_dir, read_table, write_table
 from strata.sources.tables import merge_latest
 
 # Fixed-width fields of a filing index record: name, [start, end) character offsets.
@@ -127,7 +127,7 @@ def _trim_ws(c: F.Column) -> F.Column:
 
 
 def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed filing records and the quarantined record lines that fail to parse."""
+    """Typed filing records, and the quarantined record lines that fail to parse or whose file names no quarter."""
     rule = lines.where(F.col("line").rlike(f"^-{{{RULE_MIN_DASHES},}}$")).groupBy("index_file").agg(
         F.min("line_no").alias("_rule"))
     body = lines.join(rule, "index_file").where(
@@ -139,14 +139,14 @@ def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                   F.to_date(F.try_to_timestamp(F.col("date_filed"), F.lit("yyyy-MM-dd"))))
     cik = F.when(cik_ok, F.col("cik").try_cast("bigint"))
     rec = rec.withColumns({"_cik": cik, "_date": date})
-    valid = F.col("_cik").isNotNull() & F.col("_date").isNotNull()
-    path = F.regexp_extract("index_file", r"^([0-9]{4})/QTR([1-4])/", 0)
+    dated = F.col("index_file").rlike(r"^[0-9]{4}/QTR[1-4]/")
+    valid = F.col("_cik").isNotNull() & F.col("_date").isNotNull() & dated
     good = rec.where(valid).select(
         "index_file", F.col("line_no").cast("int"),
         F.regexp_extract("index_file", r"^([0-9]{4})/QTR([1-4])/", 1).try_cast("int").alias("year"),
         F.regexp_extract("index_file", r"^([0-9]{4})/QTR([1-4])/", 2).try_cast("int").alias("quarter"),
         "company_name", "form_type", F.col("_cik").alias("cik"), F.col("_date").alias("date_filed"), "url",
-    ).where(path != "")
+    )
     bad = rec.where(~valid).select("index_file", "line_no", "line")
     return good, bad
 
@@ -507,8 +507,11 @@ def cohort_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_text_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge each cohort firm-year's filing links and document text into the cohort text table."""
-    target = table_dir or f"{work_dir(spark)}/strata_tables/cohort_filing_text"
+    """Merge each cohort firm-year's filing links and document text into the cohort text table.
+
+    ``table_dir`` names the table to merge into; without it, a new table is made.
+    """
+    target = table_dir or new_output_dir(spark, "cohort_filing_text")
     updates = cohort_texts(spark, data_dir)
     return merge_latest(spark, target, updates, ["gvkey", "datadate"], [F.col("filing_url").asc_nulls_last()],
                         prefer_updates=True)

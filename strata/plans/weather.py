@@ -86,9 +86,10 @@ def weather_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of hourly mean humidity by site, month and local hour of day."""
-    df = cleaned(spark, data_dir).withColumn("_lh", F.date_trunc("hour", F.col("local_time")))
-    hourly = df.groupBy("site_id", "_lh").agg(F.avg("humidity").alias("_hm")).where(F.col("_hm").isNotNull())
-    return hourly.groupBy("site_id", F.month("_lh").alias("month"), F.hour("_lh").alias("hour")).agg(
+    # Date and hour are read off the local time itself, so the session's time zone plays no part.
+    local_hour = [F.to_date("local_time").alias("_day"), F.hour("local_time").alias("hour")]
+    hourly = cleaned(spark, data_dir).groupBy("site_id", *local_hour).agg(F.avg("humidity").alias("_hm"))
+    return hourly.where(F.col("_hm").isNotNull()).groupBy("site_id", F.month("_day").alias("month"), "hour").agg(
         F.avg("_hm").alias("mean_humidity"), F.count(F.lit(1)).alias("n_hours")
     ).select("site_id", F.col("month").cast("int"), F.col("hour").cast("int"), "mean_humidity", "n_hours")
 

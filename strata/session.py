@@ -32,8 +32,6 @@ def work_dir(spark: SparkSession) -> str:
     )
     if root is None:
         raise RuntimeError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -103,7 +101,8 @@ class StepStore:
         self.steps += 1
         previous = self.current
         if self.steps % self.every == 0:
-            stored = materialize(df)
+            ensure_checkpoint_dir(df.sparkSession)
+            stored = df.checkpoint()
         else:
             stored = df.persist(StorageLevel.MEMORY_AND_DISK)
             stored.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,30 +11,32 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # CSV options under which text survives a write and read unchanged: white space
-# kept, null written unquoted and empty strings quoted, quotes doubled, and
-# records allowed to span lines.
+# kept, quotes doubled, and records allowed to span lines.
 CSV_EXACT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Null is written as nothing and an empty string as two quotes.  The reader turns
+# an unquoted empty field into its null marker, which no text may equal.
+CSV_WRITE_OPTIONS = CSV_EXACT_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = CSV_EXACT_OPTIONS | {"nullValue": "\x01null\x01", "emptyValue": ""}
+
 
 def write_csv_exact(df: DataFrame, path: str) -> None:
     """Write headed CSV files that read back to the same rows with :func:`read_csv_exact`."""
-    df.write.mode("errorifexists").options(**CSV_EXACT_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files written by :func:`write_csv_exact` with an explicit schema."""
-    return spark.read.options(**CSV_EXACT_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -44,29 +47,27 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     return reader.csv(path)
 
 
-VERSION_COL = "table_version"
-
-
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The latest committed version of a versioned table and its number (0 when there is none)."""
+    """The latest committed version of a versioned table and its number (0 when there is none).
+
+    ``<path>/commits`` names the folder of every finished version; folders of
+    merges that stopped before their commit are never read.
+    """
     try:
-        all_versions = spark.read.parquet(path)
+        latest = spark.read.schema("version long, folder string").parquet(f"{path}/commits").orderBy(F.desc("version")).first()
     except AnalysisException:
-        return None, 0
-    latest = all_versions.agg(F.max(VERSION_COL)).first()[0]
-    if latest is None:
-        return None, 0
-    return all_versions.where(F.col(VERSION_COL) == latest).drop(VERSION_COL), int(latest)
+        latest = None
+    return (None, 0) if latest is None else (spark.read.parquet(latest["folder"]), latest["version"])
 
 
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                  order: Sequence[Column], prefer_updates: bool = False) -> DataFrame:
     """Merge ``updates`` into the table at ``path``, keeping the first row per key under ``order``.
 
-    The result is written as a new version folder next to the old ones; the
-    old versions are left in place, so a stopped merge never damages the
-    current table, and re-running a merge on the same inputs gives the same
-    rows.  Returns the new version.
+    The result is written to a folder of its own and then committed by one small
+    record, so a stopped merge never damages or changes the current table, and
+    re-running a merge on the same inputs gives the same rows.  Returns the new
+    version.
     """
     current, version = current_version(spark, path)
     fresh = updates.withColumn("_src", F.lit(0))
@@ -75,7 +76,9 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     order = ([F.col("_src").asc()] if prefer_updates else []) + list(order)
     w = Window.partitionBy(*keys).orderBy(*order)
     merged = combined.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
-    new_version = version + 1
-    merged.withColumn(VERSION_COL, F.lit(new_version)).write.mode("append").partitionBy(VERSION_COL).parquet(path)
-    back = spark.read.parquet(path).where(F.col(VERSION_COL) == new_version).drop(VERSION_COL)
+    folder = f"{path}/data/{uuid.uuid4().hex}"
+    merged.write.parquet(folder)
+    commit = spark.createDataFrame([(version + 1, folder)], "version long, folder string")
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    back = spark.read.parquet(folder)
     return back.select([back[f.name].cast(f.dataType).alias(f.name) for f in updates.schema.fields])
