@@ -92,11 +92,9 @@ def _nfkd(text: pd.Series) -> pd.Series:
 
 
 def normalize_nfkd(df: DataFrame, col: str) -> DataFrame:
-    """Unicode NFKD normalisation of ``col``; only rows with non-ASCII characters go through Python."""
-    ascii_only = F.col(col).isNull() | ~F.col(col).rlike(r"[^\x00-\x7F]")
-    plain = df.where(ascii_only)
-    other = df.where(~ascii_only).withColumn(col, _nfkd(F.col(col)))
-    return plain.unionByName(other)
+    """Unicode NFKD normalisation of ``col``; only texts with non-ASCII characters are sent to Python."""
+    other = F.when(F.col(col).rlike(r"[^\x00-\x7F]"), F.col(col))
+    return df.withColumn(col, F.coalesce(_nfkd(other), F.col(col)))
 
 
 def letter_tokens(text: Column, min_length: int = 2) -> Column:

@@ -242,8 +242,8 @@ def document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_arrays(docs: DataFrame, stop_words: list[str]) -> DataFrame:
     """Per document: NFKD, upper case, A-Z runs of two or more letters, stop words removed."""
     normal = normalize_nfkd(docs, "text")
-    stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    tokens = F.filter(letter_tokens(F.upper(F.col("text"))), lambda t: ~F.array_contains(stops, t))
+    # A list of literals becomes a hash set in the plan.
+    tokens = F.filter(letter_tokens(F.upper(F.col("text"))), lambda t: ~t.isin(stop_words))
     return normal.select("url", tokens.alias("tokens"))
 
 
