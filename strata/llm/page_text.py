@@ -170,13 +170,16 @@ class BlockField:
 
 
 def train_block_field(pages: DataFrame, html_col: str = "html") -> BlockField:
-    """Train on a bounded sample, at most ``TRAINING_PAGES`` pages that name their article.
+    """Train on a bounded sample: of about ``TRAINING_PAGES`` pages, those that name their article.
+
+    A page's hash decides whether it is taken, so reruns train the same field and copies count once.
 
     Blocks that the markup leaves open take the label of what surrounds the
     article.  Without any such page the field labels nothing as main text.
     """
-    named = pages.where(F.lower(html_col).rlike("<(article|main)[ >]")).select(F.col(html_col).alias("page"))
-    sample = [r["page"] for r in named.orderBy(F.xxhash64("page"), "page").limit(TRAINING_PAGES).collect()]
+    chosen = F.pmod(F.xxhash64(html_col), F.lit(max(1, pages.count()))) < TRAINING_PAGES
+    named = pages.where(chosen).where(F.lower(html_col).rlike("<(article|main)[ >]"))
+    sample = sorted(r["page"] for r in named.select(F.col(html_col).alias("page")).distinct().collect())
     examples = []
     for number, page in enumerate(sample):
         if blocks := page_blocks(page):
