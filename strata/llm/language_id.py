@@ -180,7 +180,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     place = F.xxhash64("text")
     start = F.pmod(place, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     chosen = rows.where(F.pmod(F.xxhash64(place), F.lit(1_000_003)) < share * 1_000_003)
-    sample = sorted(map(tuple, chosen.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS))).collect()))
+    pieces = chosen.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS))).distinct()  # copies count once
+    sample = sorted(map(tuple, pieces.collect()))
     return ByteLanguageModel(languages).fit([t for _, t in sample], [languages.index(lang) for lang, _ in sample])
 
 
