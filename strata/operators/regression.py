@@ -14,11 +14,11 @@ intercept of the original design follows from ``b0 = mean(y) - mean(x) b``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,27 @@ def _sym_from_upper(values: Sequence[float], p: int) -> np.ndarray:
     return m
 
 
+def _solve_centred(n: int, mean: np.ndarray, y_mean: float, czz: np.ndarray, czy: np.ndarray,
+                   tol: float) -> tuple[np.ndarray, np.ndarray] | None:
+    """Coefficients (intercept first) and inverse of the centred cross-products.
+
+    None when the rows do not exceed the coefficients or the design is rank-deficient.
+    """
+    p = len(mean)
+    if n <= p + 1:
+        return None
+    if p == 0:
+        return np.array([y_mean]), czz
+    scale = np.sqrt(np.clip(np.diag(czz), 0, None))
+    if np.any(scale <= 0) or not np.all(np.isfinite(czz)):
+        return None
+    if np.linalg.eigvalsh(czz / np.outer(scale, scale)).min() <= tol:
+        return None
+    inverse = np.linalg.inv(czz)
+    slopes = inverse @ czy
+    return np.concatenate([[y_mean - mean @ slopes], slopes]), inverse
+
+
 class OlsFit:
     """A least-squares fit of ``y`` on ``xs`` plus an intercept, per group of ``keys``."""
 
@@ -142,28 +163,12 @@ class OlsFit:
             for _, r in pdf.iterrows():
                 n = int(r["_n"])
                 mean = np.array(r["_mean"][:p], dtype=float)
-                ok = n > p + 1 if p else n > 1
-                beta = [float("nan")] * (p + 1)
-                cinv = [float("nan")] * (p * p)
-                if ok and p:
-                    c = _sym_from_upper(r["_czz"], p)
-                    d = np.sqrt(np.diag(c))
-                    if np.any(d <= 0) or not np.all(np.isfinite(c)):
-                        ok = False
-                    else:
-                        corr = c / np.outer(d, d)
-                        ok = bool(np.linalg.eigvalsh(corr).min() > tol)
-                    if ok:
-                        ci = np.linalg.inv(c)
-                        b = ci @ np.array(r["_czy"][:p], dtype=float)
-                        b0 = float(r["_my"]) - float(mean @ b)
-                        beta = [b0, *b.tolist()]
-                        cinv = ci.reshape(-1).tolist()
-                elif ok:
-                    beta = [float(r["_my"])]
+                found = _solve_centred(n, mean, float(r["_my"]), _sym_from_upper(r["_czz"], p),
+                                       np.array(r["_czy"][:p], dtype=float), tol)
+                beta, cinv = found or (np.full(p + 1, np.nan), np.full((p, p), np.nan))
                 row = {k: r[k] for k in g}
-                row.update(_n=n, _ok=ok, _my=float(r["_my"]), _tss=float(r["_tss"]),
-                           _mean=mean.tolist(), _beta=beta, _cinv=cinv)
+                row.update(_n=n, _ok=found is not None, _my=float(r["_my"]), _tss=float(r["_tss"]),
+                           _mean=mean.tolist(), _beta=beta.tolist(), _cinv=cinv.reshape(-1).tolist())
                 out.append(row)
             return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
@@ -349,3 +354,58 @@ def ols_fit(df: DataFrame, y: str, xs: Sequence[str], keys: Sequence[str] = (),
             carry: Sequence[str] = ()) -> OlsFit:
     """Fit ``y ~ 1 + xs`` per group of ``keys`` over rows where response and terms are present."""
     return OlsFit(df, y, xs, keys, carry)
+
+
+def expanding_ols(df: DataFrame, y: str, xs: Sequence[str], key: str, period: Column, order: str,
+                  rank_tol: float = 1e-10) -> DataFrame:
+    """Predict each complete row of a period with the fit on the key's rows of all earlier periods.
+
+    Adds ``n_train`` (the number of earlier rows) and ``predicted``, which is null when
+    they do not exceed the coefficients or their design is rank-deficient.  Rows are
+    reduced to one line of cross-products per key and period, and running sums of
+    those lines give every fit, so the work does not grow with the number of fits.
+    Values are measured from the key's first row by ``order``, which keeps the sums
+    well conditioned without using anything later than the fit.
+    """
+    p = len(xs)
+    cols = [*xs, y]
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    rows = materialize(df.withColumns({"_v": values, "_period": period}).where(
+        F.col(key).isNotNull() & F.forall("_v", lambda v: v.isNotNull() & ~F.isnan(v))))
+    origin = rows.groupBy(key).agg(F.min(F.struct(order, "_v"))["_v"].alias("_o"))
+    shifted = rows.join(origin, key).select(
+        key, "_period", "_o", F.zip_with("_v", "_o", lambda a, b: a - b).alias("_d"))
+    pairs = _upper_pairs(p + 1)
+    d = F.col("_d")
+    sums = {"_n": F.lit(1.0)} | {f"_s{i}": d[i] for i in range(p + 1)} | {
+        f"_c{i}_{j}": d[i] * d[j] for i, j in pairs}
+    lines = shifted.groupBy(key, "_period").agg(
+        F.first("_o").alias("_o"), *[F.sum(e).alias(name) for name, e in sums.items()])
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    running = lines.select(key, "_period", "_o", F.array(
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0.0)) for name in sums]).alias("_sums"))
+    schema = T.StructType([running.schema[key], running.schema["_period"], T.StructField("n_train", T.LongType()),
+                           T.StructField("_beta", T.ArrayType(T.DoubleType()))])
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            fits = []
+            for origin_values, total in zip(pdf["_o"], pdf["_sums"]):
+                n = int(total[0])
+                mean = total[1:p + 2] / max(n, 1)
+                centred = _sym_from_upper(total[p + 2:], p + 1) - n * np.outer(mean, mean)
+                # Rounding leaves a trace of spread in a term that never varied.
+                constant = np.diag(centred) <= 1e-12 * np.array(
+                    [total[p + 2 + k] for k, (i, j) in enumerate(pairs) if i == j])
+                mean = mean + origin_values
+                found = None if constant[:p].any() else _solve_centred(
+                    n, mean[:p], mean[p], centred[:p, :p], centred[:p, p], rank_tol)
+                fits.append((n, found[0].tolist() if found else None))
+            yield pdf[[key, "_period"]].assign(
+                n_train=[n for n, _ in fits], _beta=[b for _, b in fits])
+
+    models = running.mapInPandas(solve, schema)
+    predicted = F.col("_beta")[0]
+    for j in range(p):
+        predicted = predicted + F.col("_beta")[j + 1] * F.col("_v")[j]
+    return rows.join(models, [key, "_period"]).withColumn("predicted", predicted).drop("_v", "_period", "_beta")

@@ -2,7 +2,9 @@
 attendance-and-weather day table, trailing, week-ago, year-ago and same-day-type means,
 event categories, exports, the venue-day merge and the per-venue attendance regression.
 
-Jobs read ``attendance_cells`` (and ``weather_obs`` where weather is joined) from ``data_dir``.
+Jobs read ``attendance_cells`` (and ``weather_obs`` where weather is joined) from ``data_dir``;
+those that need more than a year of days per venue read ``attendance_history_cells`` and
+``weather_history_obs``.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import holiday_table, parse_date_any
-from strata.operators.regression import ols_fit
+from strata.functions.dates import holiday_table, parse_date, parse_date_any
+from strata.operators.regression import expanding_ols, ols_fit
 from strata.operators.timeseries import daily_window_means
 from strata.plans import weather
 from strata.session import materialize, new_output_dir, read_table, write_table
@@ -33,6 +35,12 @@ COUNT_FIELDS = [
 FIELDS = ["date", "day", *COUNT_FIELDS, "stored_total", "happenings"]
 # Visit dates are written in one of these formats.
 DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy"]
+# A workbook's file name holds its fiscal year, which runs from July to June.
+FISCAL_YEARS = r"FY ([0-9]{4}) _ ([0-9]{4})"
+FISCAL_YEAR_FIRST_MONTH = 7
+# Readable written dates; years may have lost digits.
+WRITTEN_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+WRITTEN_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,4})\z"
 CLEAN_COLUMNS = [
     "site_id", "file", "sheet", "sheet_row", "visit_date", "day_name", "total_visitors", "total_mismatch",
     "attendance", "education_attendance", "special_event_attendance", "happenings",
@@ -43,6 +51,11 @@ ATTENDANCE_MEASURES = ["attendance", "education_attendance", "special_event_atte
 WEATHER_STATS = ["morning_mean", "open_mean", "open_max", "prior_evening_mean"]
 WEATHER_MEASURES = [f"{m}_{s}" for m in weather.MEASURES for s in WEATHER_STATS]
 ALL_MEASURES = ATTENDANCE_MEASURES + WEATHER_MEASURES
+# Measures whose transformations are compared before modelling.
+COMPARED_MEASURES = ATTENDANCE_MEASURES + [f"{m}_open_mean" for m in weather.MEASURES]
+# Workbook and weather tables of the recent months, and of venues with years of days.
+RECENT = ("attendance_cells", "weather_obs")
+HISTORY = ("attendance_history_cells", "weather_history_obs")
 # Trailing windows: (name, first day back, last day back, values required).
 TRAILING_WINDOWS = [("weekly_mean", 7, 1, 4), ("monthly_mean", 28, 1, 15)]
 # Year-ago anchors: the weekly mean 360 days back and the monthly mean 350 days back.
@@ -144,8 +157,38 @@ def ingest_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def clean_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_cells(read_table(spark, data_dir, "attendance_cells"))[0]
+def clean_attendance(spark: SparkSession, data_dir: str, table: str = "attendance_cells") -> DataFrame:
+    return ingest_cells(read_table(spark, data_dir, table))[0]
+
+
+def correct_visit_dates(day_rows: DataFrame) -> DataFrame:
+    """Add ``visit_date`` and ``corrected``: written dates moved into their workbook's fiscal year.
+
+    A date already inside the fiscal year stays.  Any other readable date keeps
+    its month and day and takes the year that puts it inside.  Without a readable
+    date, a fiscal year or such a day, ``visit_date`` is null.
+    """
+    def part(stamp_group: int, us_group: int) -> F.Column:
+        return F.when(F.col("date").rlike(WRITTEN_TIMESTAMP),
+                      F.regexp_extract("date", WRITTEN_TIMESTAMP, stamp_group).cast("int")).when(
+            F.col("date").rlike(WRITTEN_US_DATE), F.regexp_extract("date", WRITTEN_US_DATE, us_group).cast("int"))
+
+    def fiscal(group: int) -> F.Column:
+        return F.when(F.col("file").rlike(FISCAL_YEARS), F.regexp_extract("file", FISCAL_YEARS, group).cast("int"))
+
+    year, month, day = part(1, 3), part(2, 1), part(3, 2)
+    fitting = F.when(month >= FISCAL_YEAR_FIRST_MONTH, fiscal(1)).otherwise(fiscal(2))
+    visit = parse_date(F.format_string("%04d-%02d-%02d", fitting, month, day), "yyyy-MM-dd")
+    return day_rows.withColumn("visit_date", visit).withColumn(
+        "corrected", F.col("visit_date").isNotNull() & (year != fitting))
+
+
+def attendance_date_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day row's written date beside its date corrected from the workbook's fiscal year."""
+    rows = correct_visit_dates(workbook_day_rows(read_table(spark, data_dir, "attendance_history_cells")))
+    return rows.select("site_id", "file", "sheet", F.col("sheet_row").cast("int").alias("sheet_row"),
+                       F.col("date").alias("written_date"), "visit_date",
+                       F.coalesce("corrected", F.lit(False)).alias("corrected"))
 
 
 def attendance_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -201,10 +244,10 @@ def daily_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- joined days and their measures ----------------------------------------------
 
-def joined_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def joined_days(spark: SparkSession, data_dir: str, tables: tuple[str, str] = RECENT) -> DataFrame:
     """Clean attendance rows joined to daily weather on site and date, one wide row per attendance row."""
-    att = clean_attendance(spark, data_dir)
-    daily = weather.daily_weather(weather.cleaned(spark, data_dir))
+    att = clean_attendance(spark, data_dir, tables[0])
+    daily = weather.daily_weather(weather.cleaned(spark, data_dir, tables[1]))
     wide = daily.groupBy("site_id", "local_date").agg(
         *[F.max(F.when(F.col("measure") == m, F.col(s))).alias(f"{m}_{s}")
           for m in weather.MEASURES for s in WEATHER_STATS])
@@ -212,9 +255,9 @@ def joined_days(spark: SparkSession, data_dir: str) -> DataFrame:
         wide["site_id"]).drop("local_date")
 
 
-def measures_long(days: DataFrame) -> DataFrame:
+def measures_long(days: DataFrame, measures: list[str] = ALL_MEASURES) -> DataFrame:
     """Joined rows unpivoted to one row per measure."""
-    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in ALL_MEASURES]
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
     return days.select(*ROW_KEYS, F.inline(F.array(*pairs)))
 
 
@@ -331,9 +374,27 @@ def attendance_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(spark, data_dir)
 
 
-def _attendance_fit(spark: SparkSession, data_dir: str):
-    table = feature_table(spark, data_dir)
-    return ols_fit(table, "attendance", OLS_TERMS, keys=["site_id"],
+def regression_rows(spark: SparkSession, data_dir: str, tables: tuple[str, str]) -> DataFrame:
+    """Joined days with the regression's terms; only the means that a term names are computed."""
+    days = materialize(joined_days(spark, data_dir, tables))
+    lagged = {t: t.removeprefix("weekly_year_ago_").removeprefix("weekly_").removeprefix("monthly_")
+              for t in OLS_TERMS if t.startswith(("weekly_", "monthly_"))}
+    roll = _rolling(measures_long(days, sorted(set(lagged.values()))))
+
+    def means(year_ago: bool) -> DataFrame:
+        terms = {t: m for t, m in lagged.items() if t.startswith("weekly_year_ago_") == year_ago}
+        date = F.date_add("visit_date", WEEKLY_YEAR_AGO_DAYS if year_ago else 0).alias("visit_date")
+        return roll.where(F.col("measure").isin(*terms.values())).groupBy("site_id", date).agg(*[
+            F.max(F.when(F.col("measure") == m, F.col("monthly_mean" if t.startswith("monthly_") else "weekly_mean")))
+            .alias(t) for t, m in terms.items()])
+
+    keys = ["site_id", "visit_date"]
+    return days.join(calendar_flags(days), "visit_date").join(means(False), keys, "left").join(
+        means(True), keys, "left")
+
+
+def _attendance_fit(spark: SparkSession, data_dir: str, tables: tuple[str, str] = RECENT):
+    return ols_fit(regression_rows(spark, data_dir, tables), "attendance", OLS_TERMS, keys=["site_id"],
                    carry=["visit_date", "file", "sheet", "sheet_row"])
 
 
@@ -343,6 +404,42 @@ def attendance_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return coef.select("site_id", "term", "estimate", "std_error", "t_value", "p_value", "n_obs")
 
 
+def attendance_ols_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily attendance regression of venues with years of days, so the year-ago term has values."""
+    coef = _attendance_fit(spark, data_dir, HISTORY).coefficients()
+    return coef.select("site_id", "term", "estimate", "std_error", "t_value", "p_value", "n_obs")
+
+
+def attendance_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue day predicted by the regression fitted on the venue's earlier months only."""
+    rows = regression_rows(spark, data_dir, HISTORY)
+    out = expanding_ols(rows, "attendance", OLS_TERMS, "site_id", F.trunc("visit_date", "month"), "visit_date")
+    return out.select("site_id", "file", "sheet", "sheet_row", "visit_date", "attendance", "n_train", "predicted",
+                      (F.col("attendance") - F.col("predicted")).alias("error"))
+
+
+def attendance_transform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of each measure, plain, as square root and as logarithm, and its correlation with log attendance."""
+    v = F.col("value")
+    forms = F.array(
+        F.struct(F.lit("none").alias("transform"), v.alias("x")),
+        F.struct(F.lit("sqrt").alias("transform"), F.when(v >= 0, F.sqrt(v)).alias("x")),
+        F.struct(F.lit("log").alias("transform"), F.when(v > 0, F.log(v)).alias("x")))
+    response = F.when(F.col("attendance") > 0, F.log(F.col("attendance").cast("double"))).alias("_y")
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in COMPARED_MEASURES]
+    long = joined_days(spark, data_dir, HISTORY).select("site_id", response, F.inline(F.array(*pairs)))
+    long = long.select("site_id", "measure", "_y", F.inline(forms))
+    x, y = F.col("x"), F.col("_y")
+    both_x, both_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    varies = F.min(x) < F.max(x)
+    both_vary = (F.min(both_x) < F.max(both_x)) & (F.min(both_y) < F.max(both_y))
+    return long.groupBy("site_id", "measure", "transform").agg(
+        F.count(x).alias("n_values"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std_dev"),
+        F.when(varies, F.skewness(x)).alias("skewness"),
+        F.when(varies, F.kurtosis(x) + 3).alias("kurtosis"),  # Spark's kurtosis is the excess over a normal's 3
+        F.when(both_vary, F.corr(both_x, both_y)).alias("log_attendance_correlation"))
+
+
 def attendance_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue goodness of fit, information criteria and residual diagnostics."""
     return _attendance_fit(spark, data_dir).summary(order_by=["visit_date", "file", "sheet", "sheet_row"])

@@ -447,6 +447,74 @@ def mdna_section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdna_sections(latest_pages(read_table(spark, data_dir, "filing_pages")))
 
 
+# Wording that marks a discussion entry of a contents table.
+CONTENTS_ENTRY = r"(?is)management.{1,12}discussion"
+# A discussion from its item heading to the next one, and the same up to an item on market risk or statements.
+DISCUSSION = (r"(?is)item.{0,2}[0-9]{1,2}\..{1,12}management.{0,6}s? discussion(?!.{1,200}item)"
+              r".*?\..{1,10}item")
+DISCUSSION_NAMED_END = DISCUSSION + r".{1,10}(?=quantitative|financial statement)"
+
+
+def _anchor(link_row: F.Column) -> F.Column:
+    """Pattern of the named anchor that a row's first link targets; null without a target in the page."""
+    link = F.regexp_extract(link_row, r"(?is)<a\s[^>]*\bhref\s*=[^>]*>", 0)
+    target = F.regexp_extract(link, r"""(?is)\bhref\s*=\s*["']?#([^"'\s>]+)""", 1)
+    return F.when(target != "", F.concat(
+        F.lit(r"""<(?i:a\s+(?:[^>]*\s)?name)\s*=\s*["']?\Q"""), target, F.lit(r"""\E["'\s>]""")))
+
+
+def extraction_approaches(documents: DataFrame) -> DataFrame:
+    """Add ``approach`` (1 to 3, null when nothing is found) and ``section`` to documents with ``html``.
+
+    Approach 1 follows the contents table: from the anchor of the last discussion
+    entry to the anchor of the next item.  Where the table has no such two links,
+    approach 2 matches a discussion ended by a named item and approach 3 one ended
+    by any item.
+    """
+    html = F.col("html")
+    pieces = F.filter(F.split(html, r"(?i)(?=<tr\b)"), lambda r: r.rlike(r"(?i)^<tr\b"))
+    rows = documents.withColumn("_rows", F.transform(pieces, lambda r: F.regexp_replace(r, r"(?is)</t(?:r|able)\b.*", "")))
+    rows = rows.withColumn("_entry", F.transform("_rows", lambda r: r.rlike(CONTENTS_ENTRY)))
+    first = F.array_position("_entry", True)
+    is_next = F.transform("_rows", lambda r, i: (first > 0) & (i >= first) & r.rlike("(?i)item") & ~r.rlike(CONTENTS_ENTRY))
+    rows = rows.withColumn("_next", F.array_position(is_next, True).cast("int"))
+    entries = F.filter(F.slice("_rows", F.lit(1), F.greatest(F.col("_next") - 1, F.lit(0))), lambda r: r.rlike(CONTENTS_ENTRY))
+    rows = rows.withColumns({
+        "_a": F.when(F.col("_next") > 0, F.try_element_at(entries, F.lit(-1))),
+        "_b": F.when(F.col("_next") > 0, F.try_element_at("_rows", F.greatest("_next", F.lit(1)))),
+    })
+    has_link = r"(?is)<a\s[^>]*\bhref\s*="
+    linked = F.coalesce(F.col("_a").rlike(has_link) & F.col("_b").rlike(has_link), F.lit(False))
+    rows = rows.withColumns({"_linked": linked, "_from": _anchor(F.col("_a")), "_to": _anchor(F.col("_b"))})
+    start = F.regexp_instr(html, F.col("_from"))
+    end = F.length(F.regexp_substr(html, F.concat(F.lit("(?s)^.*(?="), F.col("_to"), F.lit(")")))) + 1
+    between = F.when((start > 0) & (end > start), html_to_text(F.substring(html, start, end - start)))
+    text = F.when(~F.col("_linked"), html_to_text(html))
+    rows = rows.withColumns({"_between": F.when(F.col("_linked"), between), "_text": text})
+    rows = rows.withColumns({"_named": F.regexp_extract("_text", DISCUSSION_NAMED_END, 0),
+                             "_any": F.regexp_extract("_text", DISCUSSION, 0)})
+    approach = F.when(F.col("_linked"), 1).when(F.col("_named") != "", 2).when(F.col("_any") != "", 3)
+    section = F.when(F.col("_linked"), F.coalesce("_between", F.lit(""))).when(
+        F.col("_named") != "", F.col("_named")).otherwise(F.col("_any"))
+    return rows.select(*documents.columns, approach.alias("approach"), section.alias("section"))
+
+
+def filing_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index quarter: annual reports processed, sections saved and the approach that found them."""
+    pages = latest_pages(read_table(spark, data_dir, "filing_pages"))
+    links = resolve_links(pages).where(F.col("document_url").isNotNull())
+    annual = filing_records(spark, data_dir).where(F.col("form_type") == ANNUAL_REPORT_FORM)
+    reports = annual.select("year", "quarter", F.col("url").alias("page_url")).join(links, "page_url").select(
+        "year", "quarter", "document_url").distinct()
+    documents = pages.select(F.col("url").alias("document_url"), "html").join(reports, "document_url", "left_semi")
+    found = extraction_approaches(documents).select(
+        "document_url", "approach", (F.length("section") > MIN_SECTION_CHARS).alias("saved"))
+    return reports.join(found, "document_url").groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("n_processed"), F.count_if("saved").alias("n_saved"),
+        *[F.count_if(F.col("approach") == a).alias(f"n_approach_{a}") for a in (1, 2, 3)],
+        F.count_if(F.col("approach").isNull()).alias("n_no_section"))
+
+
 # Ordered cleaning rules for section text: (pattern, replacement).
 CLEANING_RULES = [
     (r"\\[ntr]|\s+", " "),                          # escaped and real white space
@@ -532,3 +600,32 @@ def bankruptcy_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         comps.withColumnRenamed("url", "document_url"), "document_url", "left")
     return out.select("gvkey", "datadate", "cik", "bankrupt", "document_url", "n_tokens",
                       *[f"{c}_z" for c in CATEGORIES], "component_1", "component_2")
+
+
+def language_gap(firm_years: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per lexicon category, the mean score of bankrupt firm-years against that of their controls.
+
+    ``t_value`` divides the difference by its standard error with unequal variances;
+    it is null when a group has fewer than two scores or no score varies.
+    """
+    scored = firm_years.join(scores.select(F.col("url").alias("document_url"), "category", "score"), "document_url")
+
+    def group(flag: int) -> F.Column:
+        return F.when(F.col("bankrupt") == flag, F.col("score"))
+
+    found = scored.groupBy("category").agg(*[
+        stat(group(flag)).alias(f"{name}_{who}") for who, flag in (("bankrupt", 1), ("control", 0))
+        for name, stat in (("n", F.count), ("mean", F.avg), ("_var", F.var_samp))])
+    categories = scores.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category"))
+    error = F.sqrt(F.try_divide("_var_bankrupt", "n_bankrupt") + F.try_divide("_var_control", "n_control"))
+    difference = F.col("mean_bankrupt") - F.col("mean_control")
+    return categories.join(found, "category", "left").select(
+        "category", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_bankrupt", "n_control")],
+        "mean_bankrupt", "mean_control", difference.alias("difference"),
+        F.when(error > 0, difference / error).alias("t_value"))
+
+
+def bankruptcy_language_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the annual report language of bankrupt firms differs from that of their matched controls."""
+    firm_years = filing_text_upsert(spark, data_dir).select("bankrupt", "document_url")
+    return language_gap(firm_years, document_lexicon_scores(spark, data_dir))

@@ -1,7 +1,7 @@
 """Weather station jobs: cleaning, local time, hourly and daily resampling, gaps,
 coverage, outage backfill and distribution summaries.
 
-Jobs read ``weather_obs`` from ``data_dir``.  Hours are absolute (UTC
+Jobs read ``weather_obs`` or ``weather_history_obs`` from ``data_dir``.  Hours are absolute (UTC
 instants truncated to the hour); days are local dates in the venues' zone.
 """
 
@@ -59,8 +59,8 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return df.withColumn("local_time", local).withColumn("local_date", F.to_date("local_time")).select(*CLEAN_COLUMNS)
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_readings(read_table(spark, data_dir, "weather_obs"))
+def cleaned(spark: SparkSession, data_dir: str, table: str = "weather_obs") -> DataFrame:
+    return clean_readings(read_table(spark, data_dir, table))
 
 
 def weather_readings_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,6 +100,26 @@ def weather_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps_between(df, ["station_id"], "observation_time_utc", GAP_SECONDS)
 
 
+def weather_fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings around each station day's temperature faults, to see whether other measures failed too.
+
+    A day's window covers whole local clock hours, from the hour of its first
+    fault to the hour of its last.  Days with faults are few, so only their
+    hour bounds are joined back to the readings.
+    """
+    local = to_local_time(F.col("observation_time_utc"), LOCAL_ZONE)
+    readings = read_table(spark, data_dir, "weather_history_obs").withColumn("local_time", local)
+    day, hour = F.to_date("local_time"), F.hour("local_time")
+    is_fault = F.coalesce(F.col("temperature_c") < MIN_TEMPERATURE_C, F.lit(False))
+    bounds = readings.where(is_fault).groupBy(F.col("station_id").alias("_station"), day.alias("_day")).agg(
+        F.min(hour).alias("_first"), F.max(hour).alias("_last"))
+    inside = F.col("station_id").eqNullSafe(F.col("_station")) & (day == F.col("_day")) & hour.between(
+        F.col("_first"), F.col("_last"))
+    return readings.join(bounds, inside).select(
+        "station_id", "observation_time_utc", "local_time", is_fault.alias("is_fault"),
+        "temperature_c", "humidity", "rain_mm_per_hour", "wind_speed_kph")
+
+
 def _site_day_spine(df: DataFrame) -> DataFrame:
     bounds = df.groupBy("site_id").agg(F.min("local_date").alias("_lo"), F.max("local_date").alias("_hi"))
     return bounds.select("site_id", F.explode(F.sequence("_lo", "_hi")).alias("local_date"))
