@@ -47,6 +47,29 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     return reader.csv(path)
 
 
+def stack_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Stack headed CSV files whose columns differ in number and order, aligned by column name.
+
+    Every file starts with a header made of names in ``schema``; a column that a
+    file lacks is null for its rows.  Files are read once without their headers'
+    meaning: the header record of each file, the only one made of column names
+    alone, is joined back to the file's rows.  Times carry their offset from UTC.
+    """
+    width = len(schema)
+    names = F.array(*[F.lit(f.name) for f in schema])
+    raw = spark.read.options(**CSV_READ_OPTIONS | {"header": "false"}).option("recursiveFileLookup", "true").schema(
+        T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])).csv(folder)
+    records = raw.select(F.col("_metadata.file_path").alias("_file"), F.array(*raw.columns).alias("_values"))
+    is_header = F.col("_values")[0].isNotNull() & F.forall(
+        "_values", lambda v: v.isNull() | F.array_contains(names, v))
+    headers = records.where(is_header).groupBy("_file").agg(F.first("_values").alias("_header"))
+    rows = records.where(~is_header).join(headers, "_file", "left").withColumn(
+        "_header", F.coalesce("_header", F.raise_error(F.concat(F.lit("no known header in "), F.col("_file")))))
+    return rows.select(*[
+        F.try_element_at("_values", F.nullif(F.array_position("_header", f.name), F.lit(0)).cast("int"))
+        .cast(f.dataType).alias(f.name) for f in schema])
+
+
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The latest committed version of a versioned table and its number (0 when there is none).
 
