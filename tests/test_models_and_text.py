@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from strata.functions.porter import porter_stem
@@ -150,3 +152,16 @@ def test_credit_confusion_laws(spark, odd):
     knn = credit.credit_knn_classify(spark, odd).collect()
     assert len(knn) == sizes["validation"]
     assert all(0 <= r["n_positive"] <= 5 and r["predicted"] == int(r["n_positive"] >= 3) for r in knn)
+
+
+def test_forest_predicts_by_majority_vote(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 12, size=(150, 3)).astype(float)
+    y = ((x[:, 0] > 5) ^ (rng.random(150) < 0.3)).astype(int)
+    rows = [(i, int(y[i]), "train", Vectors.dense(x[i]), float(y[i])) for i in range(150)]
+    rows += rows[:7]  # accounts exported twice keep both rows
+    df = spark.createDataFrame(rows, ["account_id", "defaulted", "split", "features", "label"])
+    model = RandomForestClassifier(numTrees=6, maxDepth=4, seed=2).fit(df)
+    got = Counter((r["account_id"], r["prediction"]) for r in credit.majority_vote(model, df).collect())
+    want = Counter((r[0], int(sum(t.predict(r[3]) for t in model.trees) > 3)) for r in rows)
+    assert got == want
