@@ -25,7 +25,7 @@ TERM_KINDS = ("generalise", "remove")
 KINDS = ENTITY_KINDS + TERM_KINDS
 
 CONTEXT_WORDS = 3  # neighbours on either side of an entity
-MIN_TOGETHER = 3  # texts that show a word beside an entity before it counts as evidence
+PRIOR_TEXTS = 1  # imagined texts with the word that hold the entity no more often than the corpus does
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
 
@@ -121,23 +121,22 @@ def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def disclosure(near: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
-    """Score of every (entity, term) that ``MIN_TOGETHER`` texts show together: mutual information over the entity's own.
+    """Score of every (entity, term) seen together: mutual information over the entity's own.
 
     ``near`` has ``text_key``, ``entity`` and ``term``.  Terms are counted over all
-    words of all ``documents``.
+    words of all ``documents``.  A few imagined texts temper the evidence of rare
+    pairs, so that none has to be left out.
     """
     pairs = near.select("text_key", "entity", "term").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = stored(together.where(F.col("together") >= MIN_TOGETHER))
-    terms = broadcast_if_small(together.select("term").distinct())
+    together = stored(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
+    terms = broadcast_if_small(stored(together.select("term").distinct()))
     words = documents.select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("term"))
     counted = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("term_count"))
     entities = pairs.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_count"))
-    total = F.lit(float(max(2, documents.count())))
-    own = F.log(total / F.col("entity_count"))
-    mutual = F.log(total * F.col("together") / (F.col("entity_count") * F.greatest("term_count", "together")))
-    scored = together.join(counted, "term").join(entities, "entity").where(own > 0)
-    return scored.select("entity", "term", (mutual / own).alias("disclosure"))
+    share = F.col("entity_count") / F.lit(float(max(2, documents.count())))
+    known = (F.col("together") + PRIOR_TEXTS * share) / (F.greatest("term_count", "together") + PRIOR_TEXTS)
+    scored = together.join(counted, "term").join(entities, "entity").where(share < 1)
+    return scored.select("entity", "term", (1 - F.log(known) / F.log(share)).alias("disclosure"))
 
 
 def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
