@@ -1,10 +1,11 @@
 """Personal data in texts, and the words around it that would give it away.
 
 Detected values (addresses, numbers) are the protected entities.  How strongly a
-neighbouring word reveals one of them is its pointwise mutual information with
+word of the same text reveals one of them is its pointwise mutual information with
 the entity over the whole corpus, as a share of the entity's own information:
 1 means that whoever reads the word knows the entity.  Words above one threshold
-are generalised, words above a higher one removed.
+are generalised, words above a higher one removed, wherever they stand in a text
+that holds the entity.
 """
 
 from __future__ import annotations
@@ -13,18 +14,17 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.spans import Span, digest, joined
-from strata.llm.storage import broadcast_if_small, stored
+from strata.llm.storage import BROADCAST_ROWS, broadcast_if_small, stored
 from strata.session import read_table
 
 ENTITY_KINDS = ("email", "ip", "card", "phone")
 TERM_KINDS = ("generalise", "remove")
 KINDS = ENTITY_KINDS + TERM_KINDS
 
-CONTEXT_WORDS = 3  # neighbours on either side of an entity
 PRIOR_TEXTS = 1  # imagined texts with the word that hold the entity no more often than the corpus does
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.9
@@ -76,31 +76,15 @@ def find_entities(text: str) -> list[Span]:
     return found
 
 
-def context_words(text: str, span: Span, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Places of the words beside an entity, without those that belong to an entity themselves."""
-    _, start, end = span
-    before = []
-    place = start
-    while place > 0 and len(before) < CONTEXT_WORDS:
-        last = place
-        while last > 0 and WORD.match(text[last - 1]) is None:
-            last -= 1
-        place = last
-        while place > 0 and WORD.match(text[place - 1]):
-            place -= 1
-        if place < last and last < start:
-            before.append((place, last))
-        elif place == last:
-            break
-    after = []
-    for match in WORD.finditer(text, end):
-        if len(after) == CONTEXT_WORDS:
-            break
-        if match.start() > end:
-            after.append(match.span())
-    for a, b in before + after:
-        if all(b <= s or e <= a for _, s, e in spans):
-            yield a, b
+def words_outside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """Places of the words of a text that share no character with an entity."""
+    taken, at = sorted((start, end) for _, start, end in spans), 0
+    for match in WORD.finditer(text):
+        start, end = match.span()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or end <= taken[at][0]:
+            yield start, end
 
 
 def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,37 +94,56 @@ def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = text or ""
             found = find_entities(text)
             kinds = [kind for kind, _, _ in found]
-            near = [
-                {"entity": text[span[1] : span[2]], "term": text[a:b].lower(), "start": a, "end": b}
-                for span in found for a, b in context_words(text, span, found)
-            ]
+            places: dict[str, list[dict[str, int]]] = {}
+            for start, end in words_outside(text, found) if found else ():
+                places.setdefault(text[start:end].lower(), []).append({"start": start, "end": end})
             line = joined(found, KINDS)
-            rows.append((*(kinds.count(kind) for kind in ENTITY_KINDS), digest(line), line, near))
-        out = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "near"])
+            rows.append((
+                *(kinds.count(kind) for kind in ENTITY_KINDS), digest(line), line, sorted({text[a:b] for _, a, b in found}),
+                [{"term": term, "places": p} for term, p in places.items()]))
+        out = pd.DataFrame(
+            rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "entities", "words"])
         yield out.assign(id=batch["id"].array, text_key=batch["text_key"].array)
 
 
-def disclosure(near: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
-    """Score of every (entity, term) seen together: mutual information over the entity's own.
+def entity_words(found: DataFrame) -> DataFrame:
+    """Every word of every distinct text with each group of entities that the text holds.
 
-    ``near`` has ``text_key``, ``entity`` and ``term``.  Terms are counted over all
-    words of all ``documents``.  A few imagined texts temper the evidence of rare
-    pairs, so that none has to be left out.
+    Entities that stand in exactly the same texts have the same evidence, so they
+    form one group, named by ``holders``.  A long list of addresses on one page
+    therefore costs no more than a single one.
     """
-    pairs = near.select("text_key", "entity", "term").distinct()
-    together = stored(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    terms = broadcast_if_small(stored(together.select("term").distinct()))
+    texts = stored(found.where(F.size("entities") > 0).select("text_key", "entities", "words").dropDuplicates(["text_key"]))
+    entities = texts.select("text_key", F.explode("entities").alias("entity"))
+    groups = entities.groupBy("entity").agg(F.bit_xor("text_key").alias("holders"), F.count("*").alias("entity_count"))
+    held = entities.join(broadcast_if_small(stored(groups)), "entity").select("text_key", "holders", "entity_count").distinct()
+    return texts.join(broadcast_if_small(stored(held)), "text_key").select(
+        "text_key", "holders", "entity_count", F.inline("words"))
+
+
+def disclosure(pairs: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
+    """Score of every (entity group, term) seen in one text: mutual information over the entity's own.
+
+    ``pairs`` has ``holders``, ``entity_count`` and ``term``, one row a text.  Terms
+    are counted over all words of all ``documents``.  A few imagined texts temper the
+    evidence of rare pairs, so that none has to be left out.
+    """
+    together = pairs.groupBy("holders", "entity_count", "term").agg(F.count("*").alias("together"))
     words = documents.select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("term"))
-    counted = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("term_count"))
-    entities = pairs.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_count"))
+    counted = words.groupBy("term").agg(F.count("*").alias("term_count"))
     share = F.col("entity_count") / F.lit(float(max(2, documents.count())))
     known = (F.col("together") + PRIOR_TEXTS * share) / (F.greatest("term_count", "together") + PRIOR_TEXTS)
-    scored = together.join(counted, "term").join(entities, "entity").where(share < 1)
-    return scored.select("entity", "term", (1 - F.log(known) / F.log(share)).alias("disclosure"))
+    scored = together.join(counted, "term", "left").where(share < 1)
+    return scored.select("holders", "entity_count", "term", (1 - F.log(known) / F.log(share)).alias("disclosure"))
+
+
+def broadcast_if_few_spans(df: DataFrame, spans: Column) -> DataFrame:
+    """Mark a stored table for broadcasting by the number of ``spans`` in its rows, since rows differ much in size."""
+    return F.broadcast(df) if (df.agg(F.sum(spans)).first()[0] or 0) <= BROADCAST_ROWS else df
 
 
 def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Personal data of every document, with the neighbouring words that reveal it.
+    """Personal data of every document, with the words of the same text that reveal it.
 
     Returns one row per input row: the id, ``n_email``, ``n_ip``, ``n_card``,
     ``n_phone``, ``base_sha256`` (digest of the joined entity spans), ``spans`` (all
@@ -153,11 +156,12 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     found = stored(rows.mapInPandas(
         _detect, f"id {kind}, text_key long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-        "base string, near array<struct<entity:string,term:string,start:long,end:long>>"))
-    near = found.where(F.size("near") > 0).select("text_key", F.inline("near"))
-    scores = disclosure(near, documents, text_col).where(F.col("disclosure") >= GENERALISE_FROM)
+        "base string, entities array<string>, words array<struct<term:string,places:array<struct<start:long,end:long>>>>"))
+    pairs = entity_words(found)
+    scores = disclosure(pairs, documents, text_col).where(F.col("disclosure") >= GENERALISE_FROM)
     grade = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
-    revealing = near.join(broadcast_if_small(stored(scores)), ["entity", "term"])
+    revealing = pairs.join(broadcast_if_small(stored(scores)), ["holders", "entity_count", "term"])
+    revealing = revealing.select("text_key", "disclosure", F.inline("places"))
     revealing = revealing.groupBy("text_key", "start", "end").agg(F.max(grade).alias("kind"))
     spans = stored(revealing.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms")))
     line = F.when(F.col("base") == "", F.array().cast("array<string>")).otherwise(F.split("base", ","))
@@ -168,7 +172,7 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
         t["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), t["kind"]).alias("rank"),
         F.concat_ws(":", t["kind"], t["start"], t["end"]).alias("span")))
     every = F.array_join(F.transform(F.array_sort(F.concat(base, terms)), lambda s: s["span"]), ",")
-    result = found.join(broadcast_if_small(spans), "text_key", "left")
+    result = found.join(broadcast_if_few_spans(spans, F.size("terms")), "text_key", "left")
     return result.select(
         F.col("id").alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", every.alias("spans"),
         F.greatest(F.size("terms"), F.lit(0)).alias("n_terms"), "text_key")
@@ -196,7 +200,7 @@ def sanitise_documents(documents: DataFrame, id_col: str = "doc_id", text_col: s
     spans = find_disclosures(documents, id_col, text_col).where("spans <> ''")
     spans = spans.groupBy(F.col("text_key").alias("found_key")).agg(F.first("spans").alias("found_spans"))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text_col).alias("found_key"))
-    rows = rows.join(broadcast_if_small(stored(spans)), "found_key", "left")
+    rows = rows.join(broadcast_if_few_spans(stored(spans), F.size(F.split("found_spans", ","))), "found_key", "left")
     text = masked(F.col("row")[text_col], "found_spans")
     return rows.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns))
 
