@@ -121,17 +121,28 @@ def entity_words(found: DataFrame) -> DataFrame:
         "text_key", "holders", "entity_count", F.inline("words"))
 
 
-def disclosure(pairs: DataFrame, documents: DataFrame, text_col: str) -> DataFrame:
+def term_counts(documents: DataFrame, repeated: DataFrame, text_col: str) -> DataFrame:
+    """Number of distinct texts that hold each term.
+
+    ``repeated`` has ``text_key`` and ``copies`` of every text that occurs more than
+    once; each of its n copies counts as one n-th, so the texts need no shuffle.
+    """
+    terms = documents.select(
+        F.xxhash64(text_col).alias("text_key"), F.array_distinct(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("terms"))
+    parts = terms.join(broadcast_if_small(repeated), "text_key", "left").select(
+        F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    return parts.groupBy("term").agg(F.round(F.sum("part")).alias("term_count"))
+
+
+def disclosure(pairs: DataFrame, counted: DataFrame, texts: int) -> DataFrame:
     """Score of every (entity group, term) seen in one text: mutual information over the entity's own.
 
-    ``pairs`` has ``holders``, ``entity_count`` and ``term``, one row a text.  Terms
-    are counted over all words of all ``documents``.  A few imagined texts temper the
-    evidence of rare pairs, so that none has to be left out.
+    ``pairs`` has ``holders``, ``entity_count`` and ``term``, one row a text;
+    ``counted`` has the ``term_count`` among all ``texts``.  A few imagined texts
+    temper the evidence of rare pairs, so that none has to be left out.
     """
     together = pairs.groupBy("holders", "entity_count", "term").agg(F.count("*").alias("together"))
-    words = documents.select(F.explode(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("term"))
-    counted = words.groupBy("term").agg(F.count("*").alias("term_count"))
-    share = F.col("entity_count") / F.lit(float(max(2, documents.count())))
+    share = F.col("entity_count") / F.lit(float(max(2, texts)))
     known = (F.col("together") + PRIOR_TEXTS * share) / (F.greatest("term_count", "together") + PRIOR_TEXTS)
     scored = together.join(counted, "term", "left").where(share < 1)
     return scored.select("holders", "entity_count", "term", (1 - F.log(known) / F.log(share)).alias("disclosure"))
@@ -158,7 +169,9 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
         _detect, f"id {kind}, text_key long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
         "base string, entities array<string>, words array<struct<term:string,places:array<struct<start:long,end:long>>>>"))
     pairs = entity_words(found)
-    scores = disclosure(pairs, documents, text_col).where(F.col("disclosure") >= GENERALISE_FROM)
+    copies = found.groupBy("text_key").agg(F.count("*").alias("copies"))
+    counted = term_counts(documents, stored(copies.where("copies > 1")), text_col)
+    scores = disclosure(pairs, counted, copies.count()).where(F.col("disclosure") >= GENERALISE_FROM)
     grade = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
     revealing = pairs.join(broadcast_if_small(stored(scores)), ["holders", "entity_count", "term"])
     revealing = revealing.select("text_key", "disclosure", F.inline("places"))
