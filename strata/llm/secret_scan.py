@@ -34,6 +34,10 @@ ALLOWED = (
     r"[a-zA-Z0-9]*(abcdefghij|ABCDEFGHIJ|0123456789)[a-zA-Z0-9]*",
 )
 
+# Parts of a run that are held to the limit of their own class, whatever name or separator stands beside them.
+_OWN_CLASS = (re.compile(f"[0-9a-fA-F]{{{WINDOW},}}"), re.compile(f"[0-9A-Za-z]{{{WINDOW},}}"))
+_SEPARATOR = re.compile("[+/=_-]")
+
 _PART = [c * math.log2(c) if c else 0.0 for c in range(WINDOW + 1)]
 _CANDIDATE = np.zeros(128, dtype=bool)
 _CANDIDATE[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"]] = True
@@ -82,6 +86,25 @@ def random_stretches(string: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def random_spans(string: str, allowed: re.Pattern) -> list[Span]:
+    """Random-looking places of one candidate run, up to an allowed string that ends it."""
+    starts = (0, *(m.end() for m in _SEPARATOR.finditer(string)))
+    string = string[: next((at for at in starts if allowed.fullmatch(string, at)), len(string))]
+    whole = character_class(string)
+    if not whole:
+        return []
+    parts = {(0, len(string))} | {m.span() for pattern in _OWN_CLASS for m in pattern.finditer(string)}
+    found = sorted(
+        (start + a, start + b) for start, end in parts if (kind := character_class(string[start:end]))
+        for a, b in random_stretches(string[start:end], ENTROPY_LIMITS[kind]))
+    merged: list[tuple[int, int]] = []
+    for start, end in found:
+        if merged and start <= merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return [(character_class(string[start:end]) or whole, start, end) for start, end in merged]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> tuple[list[Span], list[Span]]:
     """Pattern spans and entropy spans of one text."""
     low, found, random = text.lower(), [], []
@@ -92,9 +115,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> tuple[list[Span], list[Span]
     for start, end in candidates(text):
         string = text[start:end]
         found += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(string)]
-        kind = character_class(string)
-        if kind and not allowed.fullmatch(string):
-            random += [(kind, start + a, start + b) for a, b in random_stretches(string, ENTROPY_LIMITS[kind])]
+        random += [(kind, start + a, start + b) for kind, a, b in random_spans(string, allowed)]
     return found, random
 
 
