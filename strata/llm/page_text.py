@@ -43,7 +43,8 @@ OTHER_NAMES = re.compile(
     r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)($|[-_\s])", re.I)
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*/>|"""
+    r"<(script|style|noscript|template|title|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -82,7 +83,7 @@ def page_blocks(page: str) -> list[Block]:
             if any(tag == open_tag for open_tag, _ in path):
                 while path.pop()[0] != tag:
                     pass
-        elif tag not in VOID_TAGS:
+        elif tag not in VOID_TAGS and tag != "head":  # the head's end tag may be missing, and it holds no text of its own
             for at in range(len(path) - 1, -1, -1):
                 if path[at][0] in CLOSES.get(tag, ()):
                     del path[at:]
