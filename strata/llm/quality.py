@@ -24,7 +24,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 BUCKETS = 10_000
 SMOOTHING = 1.0  # added to every bucket's count
-MIN_SCORE = -0.12  # ordinary text scores about 0 and hardly ever below -0.1
+TRUSTED_BELOW = 0.001  # share of a language's trusted texts that may score below its limit
+MIN_SCORE = -0.12  # limit where no trusted text shows how ordinary text scores
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,7 +106,8 @@ def bucket_weights(documents: DataFrame, trusted: DataFrame, id_col: str = "doc_
 
 
 def score_quality(
-    documents: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text", min_score: float = MIN_SCORE,
+    documents: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text",
+    min_score: float | Column = MIN_SCORE,
 ) -> DataFrame:
     """Quality figures and verdict of every document.
 
@@ -114,7 +116,7 @@ def score_quality(
     earlier line), ``n_repeat_words`` (words in repeated five-word windows),
     ``base_failed`` (too short or too repetitive), ``score`` and ``kept``.  A null or
     empty text has no words, scores 0 and fails; null and repeated ids are kept;
-    other columns are ignored.
+    other columns are ignored, unless ``min_score`` refers to them.
     """
     table = F.array(*map(F.lit, weights))
 
@@ -134,15 +136,39 @@ def score_quality(
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     found = documents.select(
         id_col, _let(_words(text_col), figures).alias("found"), F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"))
+        _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
+        (min_score if isinstance(min_score, Column) else F.lit(min_score)).alias("min_score"))
     found = found.select(
-        id_col, "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "found.score")
+        id_col, "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "found.score", "min_score")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+    found = found.withColumn("base_failed", failed)
+    return found.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= F.col("min_score"))).drop("min_score")
+
+
+def language_limits(
+    documents: DataFrame, trusted: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text",
+    lang_col: str = "lang",
+) -> Column:
+    """Least score of ordinary text in each document's language, read off the scores of all trusted documents.
+
+    Junk stands out less in languages with less text, so each has its own limit.
+    Languages without trusted text take the lowest limit of the others.
+    """
+    marked = trusted.select(F.col(id_col).alias("trusted_id")).distinct()
+    rows = documents.select(F.col(id_col).alias("trusted_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = rows.join(broadcast_if_small(marked), "trusted_id", "left_semi")
+    scored = score_quality(rows.select("lang", "text"), weights, "lang").where("not base_failed")
+    limits = scored.groupBy("lang").agg(F.percentile_approx("score", TRUSTED_BELOW, 100_000).alias("limit")).collect()
+    if not limits:
+        return F.lit(MIN_SCORE)
+    limit = F.lit(min(r["limit"] for r in limits))
+    named = [F.lit(value) for r in limits if r["lang"] is not None for value in (r["lang"], r["limit"])]
+    return F.coalesce(F.try_element_at(F.create_map(*named), F.col(lang_col)), limit) if named else limit
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every row of ``documents``; those labelled good are the trusted text."""
     documents = read_table(spark, data_dir, "documents")
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    return score_quality(documents, bucket_weights(documents, trusted))
+    weights = bucket_weights(documents, trusted)
+    return score_quality(documents, weights, min_score=language_limits(documents, trusted, weights))
