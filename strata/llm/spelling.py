@@ -1,16 +1,15 @@
 """Spelling variants: words of a corpus that differ from a frequent word by one letter.
 
-The words form a trie, held as a table of nodes and the letters that lead on from
-them.  Every word walks down that table with at most one error, all words one
-letter at a time, so each level is one join of the walkers with the trie.  An
-error is allowed only in the second half of a word; errors in the first half are
-found by the same walk over the words written backwards, whose second half they
-are.  Walkers thus branch only deep in the trie, where few letters lead on.
+The words form a trie, held as a table of its edges.  Every word walks down that
+table with at most one error, all words one letter at a time, so each level is
+one join of the walkers with the trie.  An error is allowed only in the second
+half of a word; errors in the first half are found by the same walk over the
+words written backwards, whose second half they are.  Walkers thus branch only
+deep in the trie, where few letters lead on.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,65 +19,84 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
 
-LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 5
 MIN_COUNT = 3
 TRIE_LENGTH = 40  # longer words are compared by their halves, so that no word adds levels beyond this
-COUNTED_WORDS = 500_000  # distinct words that a task holds before it passes on their counts
+COUNTED_WORDS = 100_000  # distinct words that a task holds before it passes on their counts
 
-_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+# Words are runs of A-Z, a-z and U+00C0 to U+00FF, all of them single bytes in Latin-1; only A-Z are lower-cased.
+_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 _BACKWARDS = "<"  # first letter of words written backwards; no word holds it
 
 
-def word_counts(documents: DataFrame, text_col: str = "text", letters: str = LETTERS) -> DataFrame:
-    """``word`` and ``n`` of every run of ``letters`` in the whole texts, with A-Z lower-cased.
+def letters_only(text: str) -> bytes:
+    """``text`` in Latin-1 with one byte for each code point: letters in lower case, and a space for anything else."""
+    return text.encode("latin-1", "replace").translate(_LETTERS)
+
+
+def word_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` and ``n`` of every word in the whole texts.
 
     Null and empty texts have no words.  Tasks add up before anything is shuffled.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs, seen = re.compile(f"[{letters}]+"), Counter()
+        seen: Counter[bytes] = Counter()
+
+        def counted() -> pd.DataFrame:
+            words = [word.decode("latin-1") for word in seen]
+            return pd.DataFrame({"word": pd.Series(words, dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+
         for batch in batches:
             for text in batch["text"].dropna():
-                seen.update(runs.findall(text.translate(_LOWER)))
+                seen.update(letters_only(text).split())
                 if len(seen) > COUNTED_WORDS:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
+                    yield counted()
                     seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"]).astype({"word": object, "n": "int64"})
+        yield counted()
 
-    counted = documents.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    found = documents.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def trie_nodes(words: DataFrame) -> DataFrame:
-    """Every proper prefix of every word as ``node``, with the ``letters`` that lead on from it."""
+def trie_edges(words: DataFrame) -> DataFrame:
+    """The trie of ``words``: ``node`` (a prefix, the first one having one letter), ``letter`` and ``child``, one row an edge."""
     steps = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("depth"))
-    steps = steps.select(F.expr("left(word, depth)").alias("node"), F.expr("substring(word, depth + 1, 1)").alias("letter"))
-    return steps.groupBy("node").agg(F.collect_set("letter").alias("letters"))
+    child = steps.select(F.expr("left(word, depth + 1)").alias("child")).distinct()
+    return child.select(F.expr("left(child, length(child) - 1)").alias("node"), F.right("child", F.lit(1)).alias("letter"), "child")
+
+
+def _with_one_error(words: DataFrame, edges: DataFrame) -> DataFrame:
+    """Walkers that have just made their error: ``word``, the ``node`` reached, and ``left``, the letters still to match.
+
+    Up to its error a word is at the node of its own prefix.  There it drops its
+    next letter or takes an edge with a later letter; the words that it would
+    reach by earlier or additional letters find it in turn.
+    """
+    at = words.select("word", F.explode(F.sequence(F.lit(1), "left")).alias("left"))
+    at = at.withColumn("node", F.expr("left(word, length(word) - left)"))
+    ahead = F.expr("substring(word, length(word) - left + 1, 1)")
+    replaced = at.withColumn("ahead", ahead).join(edges, "node").where("letter > ahead").select("word", "child", "left")
+    return replaced.unionAll(at.select("word", "node", "left")).select(
+        "word", F.col("child").alias("node"), (F.col("left") - 1).alias("left"))
 
 
 def _walk(words: DataFrame, levels: int) -> DataFrame:
-    """Words (``found``) that arise from ``word`` by replacing or deleting one letter of its second half.
+    """Words (``found``) that arise from ``word`` by deleting a letter of its second half or replacing it by a later one.
 
     ``words`` has ``word`` and ``left``, the number of letters after its first
-    half.  Words set out when as many levels remain as they have letters left, so
-    all of them arrive together and the walk is one chain of joins.
+    half.  Walkers join in when as many levels remain as they have letters left,
+    so all of them arrive together and the walk is one chain of joins.
     """
-    nodes = stored(trie_nodes(words))
-    walkers = None
-    for left in range(levels, 0, -1):
-        start = words.where(F.col("left") == left).select(
-            "word", F.expr(f"left(word, length(word) - {left})").alias("node"), F.lit(False).alias("changed"))
-        walkers = start if walkers is None else walkers.unionAll(start)
+    edges = stored(trie_edges(words))
+    starts = stored(_with_one_error(words, edges), split_by="left")
+    walkers = starts.where(F.col("left") == levels - 1).select("word", "node")
+    for left in range(levels - 1, 0, -1):
         ahead = F.expr(f"substring(word, length(word) - {left} + 1, 1)")
-        here = walkers.join(nodes, "node").where(~F.col("changed") | F.array_contains("letters", ahead))
-        onward = F.when(F.col("changed"), F.array(F.struct(F.concat("node", ahead).alias("node"), F.lit(True).alias("changed"))))
-        onward = onward.otherwise(F.concat(
-            F.transform("letters", lambda c: F.struct(F.concat("node", c).alias("node"), (c != ahead).alias("changed"))),
-            F.array(F.struct(F.col("node"), F.lit(True).alias("changed")))))
-        walkers = here.select("word", F.inline(onward))
-    arrived = walkers.where("changed").select("word", F.col("node").alias("found"))
-    return arrived.join(words.select(F.col("word").alias("found")), "found")
+        onward = walkers.select("word", F.concat("node", ahead).alias("child")).join(edges.select("child"), "child", "left_semi")
+        walkers = onward.select("word", F.col("child").alias("node")).unionAll(
+            starts.where(F.col("left") == left - 1).select("word", "node"))
+    return walkers.select("word", F.col("node").alias("found")).join(words.select(F.col("word").alias("found")), "found", "left_semi")
 
 
 def _long_neighbours(words: DataFrame) -> DataFrame:

@@ -13,15 +13,17 @@ from strata.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, split_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint folder and read it back.
 
+    With ``split_by``, later filters on that column read only the files they need.
+
     The lineage ends there, so a lost executor costs a reread and not the work
     above it.  Parquet keeps wide intermediates smaller than a row checkpoint.
     """
     folder = ensure_checkpoint_dir(df.sparkSession)
     path = f"{folder.rstrip('/')}/strata-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(split_by) if split_by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
