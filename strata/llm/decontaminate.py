@@ -18,7 +18,7 @@ from strata.llm.storage import broadcast_if_small, stored
 from strata.session import read_table
 
 ERROR_PERCENT = 7  # two or three changed words in an item of forty
-MIN_ITEM_CHARS = 40  # shorter items occur in ordinary prose
+WHOLE_BELOW = 40  # characters; shorter items must stand as whole words and without errors
 BLOCK_CHARS = 500_000  # item characters per pass; the piece index takes about 100 MB in each worker
 
 _SPACES = "\t\n\v\f\r"
@@ -74,13 +74,19 @@ def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]
     return best, end
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit continues ``text[start:end]`` on either side."""
+    return not (text[max(0, start - 1) : start].isalnum() and text[start].isalnum()
+                or text[end : end + 1].isalnum() and text[end - 1].isalnum())
+
+
 class ItemIndex:
     """Piece index over one block of items; finds all items in a text."""
 
     def __init__(self, items: list[tuple[int | None, str]], error_percent: int):
         self.items, owners = [], {}
         for number, (item_id, text) in enumerate(items):
-            errors = len(text) * error_percent // 100
+            errors = len(text) * error_percent // 100 if len(text) >= WHOLE_BELOW else 0
             self.items.append((item_id, text, errors, letter_masks(text)))
             for offset, piece in pieces(text, errors):
                 owners.setdefault(piece, []).append((number, offset))
@@ -101,7 +107,8 @@ class ItemIndex:
                 tried.add((number, start))
                 _, item, errors, masks = self.items[number]
                 if text.startswith(item, max(start, 0)) and start >= 0:
-                    found[number] = (0, start, start + len(item))
+                    if len(item) >= WHOLE_BELOW or stands_alone(text, start, start + len(item)):
+                        found[number] = (0, start, start + len(item))
                     continue
                 low = max(0, start - errors)
                 distance, end = best_match(masks, len(item), text[low : max(0, start + len(item) + errors)])
@@ -118,15 +125,17 @@ def benchmark_matches(
 
     Letter case and the kind of white space do not count as errors.  Returns the
     document's id, ``item_id``, ``distance`` (edits), ``start`` and ``end`` (code
-    points, end exclusive) of the best place.  Null or empty texts match nothing;
-    items under ``MIN_ITEM_CHARS`` characters are ignored; repeated rows give
-    repeated matches; equal items match under each of their ids.  Items are taken in blocks of bounded
-    size, one pass over the documents for each, so any number of items works.
+    points, end exclusive) of the best place.  Items under ``WHOLE_BELOW``
+    characters must stand there without errors and as whole words.  Null, empty
+    and blank texts and items match nothing; repeated rows give repeated matches;
+    equal items match under each of their ids.  Items are taken in blocks of
+    bounded size, one pass over the documents for each, so any number works.
     """
-    kept = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("item"))
-    kept = kept.where(F.length("item") >= MIN_ITEM_CHARS)
+    kept = items.select(F.col(item_id_col).cast("string").alias("item_id"), F.col(item_text_col).alias("item"))
+    kept = kept.where(F.col("item").rlike(r"[^\x20\x09-\x0D]"))
     blocks = -(-(kept.agg(F.sum(F.length("item"))).first()[0] or 0) // BLOCK_CHARS)
-    rows = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("text <> ''")
+    # As strings, ids pass through pandas unchanged; a null would turn large numbers into rounded ones.
+    rows = documents.select(F.col(id_col).cast("string").alias("doc"), F.col(text_col).alias("text")).where("text <> ''")
 
     def matches_of(block: list[tuple[int | None, str]]) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,19 +143,20 @@ def benchmark_matches(
             for batch in batches:
                 found = [
                     (doc, index.items[number][0], *match)
-                    for doc, text in zip(batch["doc"].astype("Int64"), batch["text"])
+                    for doc, text in zip(batch["doc"], batch["text"])
                     for number, match in index.search(fold(text)).items()
                 ]
-                out = pd.DataFrame(found, columns=["doc", "item_id", "distance", "start", "end"])
-                yield out.astype({"doc": "Int64", "item_id": "Int64"})
+                yield pd.DataFrame(found, columns=["doc", "item_id", "distance", "start", "end"])
 
-        return rows.mapInPandas(search, "doc long, item_id long, distance long, start long, `end` long")
+        return rows.mapInPandas(search, "doc string, item_id string, distance long, start long, `end` long")
 
-    found = rows.sparkSession.createDataFrame([], "doc long, item_id long, distance long, start long, `end` long")
+    found = rows.sparkSession.createDataFrame([], "doc string, item_id string, distance long, start long, `end` long")
     for number in range(blocks):
         block = kept.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == number).collect()
         found = found.unionAll(matches_of([(item_id, fold(text)) for item_id, text in block])) if block else found
-    return found.withColumnRenamed("doc", id_col)
+    return found.select(
+        F.col("doc").cast(documents.schema[id_col].dataType).alias(id_col),
+        F.col("item_id").cast(items.schema[item_id_col].dataType).alias("item_id"), "distance", "start", "end")
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

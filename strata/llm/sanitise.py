@@ -1,11 +1,13 @@
 """Personal data in texts, and the words around it that would give it away.
 
-Detected values (addresses, numbers) are the protected entities.  How strongly a
-word of the same text reveals one of them is its pointwise mutual information with
-the entity over the whole corpus, as a share of the entity's own information:
-1 means that whoever reads the word knows the entity.  Words above one threshold
-are generalised, words above a higher one removed, wherever they stand in a text
-that holds the entity.
+Detected values (addresses, numbers) are the protected entities, and so is what
+related values share: a mail domain, a network, the first digits of a number.  How
+strongly a word reveals one of them is told by the bits that remain open about the
+entity once the word is known, estimated from the distinct texts of the corpus
+that hold both.  The estimate is the cautious end of its confidence interval, so a
+word that few texts hold reveals nothing.  Words that leave few bits open are
+generalised, those that leave still fewer are removed, wherever they stand in a
+text that holds the entity.
 """
 
 from __future__ import annotations
@@ -25,9 +27,9 @@ ENTITY_KINDS = ("email", "ip", "card", "phone")
 TERM_KINDS = ("generalise", "remove")
 KINDS = ENTITY_KINDS + TERM_KINDS
 
-PRIOR_TEXTS = 1  # imagined texts with the word that hold the entity no more often than the corpus does
-GENERALISE_FROM = 0.7
-REMOVE_FROM = 0.9
+GENERALISE_BITS = 1.0  # at most so many bits stay open about the entity: even odds or better
+REMOVE_BITS = 0.5
+CONFIDENCE = 1.645  # standard errors; the true share is above the estimate in 95 of 100 cases
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -76,6 +78,13 @@ def find_entities(text: str) -> list[Span]:
     return found
 
 
+def shared_part(kind: str, value: str) -> str:
+    """What ``value`` has in common with related ones: the domain, the network, or the first six digits."""
+    if kind == "email":
+        return value[value.index("@") :].lower()
+    return value.rpartition(".")[0] + "." if kind == "ip" else f"{kind} {''.join(_DIGITS.findall(value))[:6]}"
+
+
 def words_outside(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
     """Places of the words of a text that share no character with an entity."""
     taken, at = sorted((start, end) for _, start, end in spans), 0
@@ -99,7 +108,8 @@ def _detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 places.setdefault(text[start:end].lower(), []).append({"start": start, "end": end})
             line = joined(found, KINDS)
             rows.append((
-                *(kinds.count(kind) for kind in ENTITY_KINDS), digest(line), line, sorted({text[a:b] for _, a, b in found}),
+                *(kinds.count(kind) for kind in ENTITY_KINDS), digest(line), line,
+                sorted({text[a:b] for _, a, b in found} | {shared_part(kind, text[a:b]) for kind, a, b in found}),
                 [{"term": term, "places": p} for term, p in places.items()]))
         out = pd.DataFrame(
             rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "entities", "words"])
@@ -121,8 +131,8 @@ def entity_words(found: DataFrame) -> DataFrame:
         "text_key", "holders", "entity_count", F.inline("words"))
 
 
-def term_counts(documents: DataFrame, repeated: DataFrame, text_col: str) -> DataFrame:
-    """Number of distinct texts that hold each term.
+def term_counts(documents: DataFrame, repeated: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """Number of distinct texts that hold each ``term`` of ``wanted``.
 
     ``repeated`` has ``text_key`` and ``copies`` of every text that occurs more than
     once; each of its n copies counts as one n-th, so the texts need no shuffle.
@@ -131,21 +141,35 @@ def term_counts(documents: DataFrame, repeated: DataFrame, text_col: str) -> Dat
         F.xxhash64(text_col).alias("text_key"), F.array_distinct(F.split(F.lower(text_col), r"[\x20\x09-\x0D]+")).alias("terms"))
     parts = terms.join(broadcast_if_small(repeated), "text_key", "left").select(
         F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    parts = parts.join(broadcast_if_small(wanted), "term", "left_semi")
     return parts.groupBy("term").agg(F.round(F.sum("part")).alias("term_count"))
 
 
-def disclosure(pairs: DataFrame, counted: DataFrame, texts: int) -> DataFrame:
-    """Score of every (entity group, term) seen in one text: mutual information over the entity's own.
+def bits_open(together: Column, term_count: Column) -> Column:
+    """Bits left open about an entity by a term: of ``term_count`` texts with the term, ``together`` hold the entity.
+
+    The share behind it is the lower end of Wilson's interval.
+    """
+    share, spread = together / term_count, CONFIDENCE**2 / term_count
+    low = (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
+    return -F.log2(low)
+
+
+def disclosures(pairs: DataFrame, documents: DataFrame, repeated: DataFrame, texts: int, text_col: str) -> DataFrame:
+    """Every (entity group, term) where the term reveals the entity, with the ``bits`` left open.
 
-    ``pairs`` has ``holders``, ``entity_count`` and ``term``, one row a text;
-    ``counted`` has the ``term_count`` among all ``texts``.  A few imagined texts
-    temper the evidence of rare pairs, so that none has to be left out.
+    ``pairs`` has ``holders``, ``entity_count`` and ``term``, one row a text.  Pairs
+    that too few texts hold to pass even if the term stood nowhere else are set
+    aside first; only the terms of the others are counted over the corpus.  A term
+    must also tell at least one bit more about the entity than its frequency does.
     """
+    least = CONFIDENCE**2 / (2**GENERALISE_BITS - 1)
     together = pairs.groupBy("holders", "entity_count", "term").agg(F.count("*").alias("together"))
-    share = F.col("entity_count") / F.lit(float(max(2, texts)))
-    known = (F.col("together") + PRIOR_TEXTS * share) / (F.greatest("term_count", "together") + PRIOR_TEXTS)
-    scored = together.join(counted, "term", "left").where(share < 1)
-    return scored.select("holders", "entity_count", "term", (1 - F.log(known) / F.log(share)).alias("disclosure"))
+    together = stored(together.where(F.col("together") >= least))
+    counted = term_counts(documents, repeated, stored(together.select("term").distinct()), text_col)
+    scored = together.join(counted, "term").select(
+        "holders", "entity_count", "term", bits_open(F.col("together"), F.greatest("term_count", "together")).alias("bits"))
+    return scored.where((F.col("bits") <= GENERALISE_BITS) & (F.col("bits") + 1 <= F.log2(texts / F.col("entity_count"))))
 
 
 def broadcast_if_few_spans(df: DataFrame, spans: Column) -> DataFrame:
@@ -162,19 +186,17 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ``text_key`` (a hash of the text).  A null text counts as empty; null and
     repeated ids are kept.  Repeated texts count once as evidence.
     """
-    kind = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+        F.col(id_col).cast("string").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     found = stored(rows.mapInPandas(
-        _detect, f"id {kind}, text_key long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+        _detect, "id string, text_key long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
         "base string, entities array<string>, words array<struct<term:string,places:array<struct<start:long,end:long>>>>"))
     pairs = entity_words(found)
     copies = found.groupBy("text_key").agg(F.count("*").alias("copies"))
-    counted = term_counts(documents, stored(copies.where("copies > 1")), text_col)
-    scores = disclosure(pairs, counted, copies.count()).where(F.col("disclosure") >= GENERALISE_FROM)
-    grade = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
+    scores = disclosures(pairs, documents, stored(copies.where("copies > 1")), copies.count(), text_col)
+    grade = F.when(F.col("bits") <= REMOVE_BITS, "remove").otherwise("generalise")
     revealing = pairs.join(broadcast_if_small(stored(scores)), ["holders", "entity_count", "term"])
-    revealing = revealing.select("text_key", "disclosure", F.inline("places"))
+    revealing = revealing.select("text_key", "bits", F.inline("places"))
     revealing = revealing.groupBy("text_key", "start", "end").agg(F.max(grade).alias("kind"))
     spans = stored(revealing.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms")))
     line = F.when(F.col("base") == "", F.array().cast("array<string>")).otherwise(F.split("base", ","))
@@ -187,7 +209,7 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
     every = F.array_join(F.transform(F.array_sort(F.concat(base, terms)), lambda s: s["span"]), ",")
     result = found.join(broadcast_if_few_spans(spans, F.size("terms")), "text_key", "left")
     return result.select(
-        F.col("id").alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", every.alias("spans"),
+        F.col("id").cast(documents.schema[id_col].dataType).alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", every.alias("spans"),
         F.greatest(F.size("terms"), F.lit(0)).alias("n_terms"), "text_key")
 
 

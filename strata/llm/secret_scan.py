@@ -144,11 +144,11 @@ def scan_secrets(
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_random", "base_sha256", "spans"])
             yield out.assign(id=batch["id"].array)
 
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = documents.schema[id_col].dataType.simpleString()
+    # As strings, ids pass through pandas unchanged; a null would turn large numbers into rounded ones.
+    rows = documents.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     found = rows.mapInPandas(
-        scan, f"id {kind}, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
-    return found.withColumnRenamed("id", id_col)
+        scan, "id string, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
+    return found.select(F.col("id").cast(documents.schema[id_col].dataType).alias(id_col), *found.columns[1:])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

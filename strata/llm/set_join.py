@@ -107,8 +107,10 @@ def document_sets(documents: DataFrame, id_col: str, text_col: str, words: int,
             })
 
     rows = documents.select(
-        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(build, "id long, text_key long, size long, node long, entries array<long>")
+        F.col(id_col).cast("string").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    built = rows.mapInPandas(build, "id string, text_key long, size long, node long, entries array<long>")
+    # As strings, ids pass through pandas unchanged; a null would turn large numbers into rounded ones.
+    return built.withColumn("id", F.col("id").cast(documents.schema[id_col].dataType))
 
 
 def _families(nodes: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def similar_links(documents: DataFrame, units: DataFrame, id_col: str, text_col:
         if len(unit) > 1:
             yield pd.DataFrame(_unit_links(unit, percent, words), columns=["low", "high"], dtype=np.int64)
 
-    texts = documents.select(F.xxhash64(text_col).alias("text_key"), F.col(id_col).cast("long").alias("own"), F.col(text_col).alias("text"))
+    texts = documents.select(F.xxhash64(text_col).alias("text_key"), F.col(id_col).alias("own"), F.col(text_col).alias("text"))
     found = texts.join(broadcast_if_small(units), "text_key").where(F.col("own").eqNullSafe(F.col("id")))
     keys = ["root", "first", "second"]
     dealt = found.select(*keys, "block", "node", "text").repartition(*keys).sortWithinPartitions(*keys)
