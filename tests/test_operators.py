@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import holiday_table, parse_date, to_local_time
 from strata.operators.cleaning import impute_group_mean, quantile_bin_and_clip
+from strata.operators.neighbours import knn_join
 from strata.operators.quantiles import exact_quantiles
 from strata.operators.regression import ols_fit
 from strata.operators.sampling import holdout_split
@@ -221,3 +222,10 @@ def test_t_and_f_tail_probabilities():
     assert t_two_sided_p(2.0, 10) == pytest.approx(0.073388, abs=1e-6)
     assert t_two_sided_p(1.959964, 1e7) == pytest.approx(0.05, abs=1e-5)
     assert f_sf(3.0, 2, 20) == pytest.approx(1.3 ** -10, rel=1e-9)  # closed form for two numerator degrees
+
+
+def test_nearest_neighbours_of_rows_with_null_and_large_ids(spark):
+    queries = spark.createDataFrame([(None, 1.0), (2**60 + 1, 5.0)], "id long, x double")
+    candidates = spark.createDataFrame([(1, 0.5), (2, 5.5)], "id long, x double")
+    found = knn_join(queries, candidates, ["id"], ["id"], ["x"], 1)
+    assert {(r["id"], r["nb_id"]) for r in found.collect()} == {(None, 1), (2**60 + 1, 2)}
