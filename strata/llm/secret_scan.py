@@ -37,6 +37,9 @@ ALLOWED = (
 # Parts of a run that are held to the limit of their own class, whatever name or separator stands beside them.
 _OWN_CLASS = (re.compile(f"[0-9a-fA-F]{{{WINDOW},}}"), re.compile(f"[0-9A-Za-z]{{{WINDOW},}}"))
 _SEPARATOR = re.compile("[+/=_-]")
+# Parts of a run that read like words, as in file paths, addresses and names; none of them belongs to a key.
+_WORD_PART = re.compile("(?<![0-9A-Za-z+])[A-Za-z][a-z]{3,}[0-9]{0,3}(?![0-9A-Za-z+])")
+_WORD_WITH_DIGIT = re.compile("[A-Za-z][a-z]*[0-9]?[a-z]*")
 
 _PART = [c * math.log2(c) if c else 0.0 for c in range(WINDOW + 1)]
 _CANDIDATE = np.zeros(128, dtype=bool)
@@ -54,8 +57,11 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def character_class(string: str) -> str | None:
-    """Class whose limit a candidate is held to; strings without both digits and letters are words or numbers."""
-    if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
+    """Class whose limit a candidate is held to; strings without both digits and letters are words or numbers.
+
+    So is a word with a single digit in it.
+    """
+    if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string) or _WORD_WITH_DIGIT.fullmatch(string):
         return None
     if re.fullmatch("[0-9a-fA-F]+", string):
         return "random_hex"
@@ -86,10 +92,8 @@ def random_stretches(string: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def random_spans(string: str, allowed: re.Pattern) -> list[Span]:
-    """Random-looking places of one candidate run, up to an allowed string that ends it."""
-    starts = (0, *(m.end() for m in _SEPARATOR.finditer(string)))
-    string = string[: next((at for at in starts if allowed.fullmatch(string, at)), len(string))]
+def _random_parts(string: str) -> list[Span]:
+    """Random-looking places of a stretch between words."""
     whole = character_class(string)
     if not whole:
         return []
@@ -105,6 +109,17 @@ def random_spans(string: str, allowed: re.Pattern) -> list[Span]:
     return [(character_class(string[start:end]) or whole, start, end) for start, end in merged]
 
 
+def random_spans(string: str, allowed: re.Pattern) -> list[Span]:
+    """Random-looking places of one candidate run, between its words and up to an allowed string that ends it."""
+    starts = (0, *(m.end() for m in _SEPARATOR.finditer(string)))
+    string = string[: next((at for at in starts if allowed.fullmatch(string, at)), len(string))]
+    words = [m.span() for m in _WORD_PART.finditer(string)]
+    stretches = zip((0, *(end for _, end in words)), (*(start for start, _ in words), len(string)))
+    return [
+        (kind, start + a, start + b) for start, end in stretches if end - start >= WINDOW
+        for kind, a, b in _random_parts(string[start:end])]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> tuple[list[Span], list[Span]]:
     """Pattern spans and entropy spans of one text."""
     low, found, random = text.lower(), [], []

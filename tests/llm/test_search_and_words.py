@@ -105,6 +105,16 @@ def test_large_ids_survive_beside_null_ones(spark):
     assert set_join.jaccard_components(named, percent=50).select("component_id").distinct().collect() == [("a0",)]
 
 
+def test_paths_addresses_and_long_words_are_no_secrets():
+    allowed = re.compile("|".join(secret_scan.ALLOWED))
+    for text in ("/usr/local/lib/python3/site-packages/numpy", "/blog/2021/the-quick-brown-fox-jumps-over",
+                 "https://example.org/2024/05/my-favourite-pumpkin-soup/", "Donaudampfschiffahrt2gesellschaft"):
+        assert secret_scan.find_secrets(text, allowed) == ([], [])
+    key = "q8Zx0Lw3Vn7Rb2Tk9Yc4Hd6J"  # invented for this test
+    text = f"/srv/tokens/{key}/file"
+    assert [text[a:b] for _, a, b in secret_scan.find_secrets(text, allowed)[1]] == [f"/{key}/"]
+
+
 def test_short_benchmark_items_stand_as_whole_words(spark):
     items = spark.createDataFrame([(1, "blue whale"), (2, " ")], "item_id int, text string")
     texts = ["a Blue\nwhale.", "blue whales", "navyblue whale", "blue  whale", "navyblue whale, blue whale"]
