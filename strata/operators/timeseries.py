@@ -8,6 +8,8 @@ one row per calendar day of a series, however many raw rows a hot key has.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,3 +122,33 @@ def gaps_between(df: DataFrame, keys: Sequence[str], ts: str, min_seconds: float
     secs = (F.unix_micros(F.col("_next")) - F.unix_micros(F.col(ts))) / 1e6
     return nxt.where(F.col("_next").isNotNull() & (secs > min_seconds)).select(
         *keys, F.col(ts).alias("gap_start"), F.col("_next").alias("gap_end"), secs.alias("gap_seconds"))
+
+
+def named_span(text: str) -> tuple[dt.datetime, dt.datetime]:
+    """First instant of the year, month, day, hour, minute or second that ``text`` names, and of the one after it.
+
+    ``2017-03-17 16`` names the hour from 16:00 up to, but not including, 17:00.
+    """
+    parts = [int(part) for part in re.split(r"[-: T]", text.strip())]
+    if not 1 <= len(parts) <= 6:
+        raise ValueError(f"not a date or a leading part of one: {text!r}")
+    start = dt.datetime(*(parts + [1, 1][len(parts) - 1 :] if len(parts) < 3 else parts))
+    if len(parts) < 3:
+        months = 12 * start.year + start.month - 1 + (12 if len(parts) == 1 else 1)
+        return start, dt.datetime(months // 12, months % 12 + 1, 1)
+    return start, start + dt.timedelta(**{["days", "hours", "minutes", "seconds"][len(parts) - 3]: 1})
+
+
+def time_slices(df: DataFrame, time_col: str, slices: Sequence[tuple[str, str]], number_col: str = "slice_no") -> DataFrame:
+    """Rows of ``df`` once for every slice that holds their clock time, with the slice's number, from 1.
+
+    Slices are pairs of dates that may leave out their last parts; both ends
+    belong to a slice whole (see :func:`named_span`).  ``time_col`` is a timestamp
+    without zone; rows without a time are in no slice.  All slices are found in
+    one pass over the rows.
+    """
+    clock = lambda instant: F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+    inside = [
+        F.when((F.col(time_col) >= clock(named_span(first)[0])) & (F.col(time_col) < clock(named_span(last)[1])), number)
+        for number, (first, last) in enumerate(slices, 1)]
+    return df.withColumn(number_col, F.explode(F.array_compact(F.array(*inside))))

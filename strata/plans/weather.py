@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import to_local_time, truncate_instant_to_hour
 from strata.operators.summaries import box_stats, long_values
-from strata.operators.timeseries import gaps_between, interpolate_linear
+from strata.operators.timeseries import gaps_between, interpolate_linear, time_slices
 from strata.session import new_output_dir, read_table, write_table
 
 # Zone of the venues' clocks.
@@ -35,6 +35,11 @@ INTERPOLATION_LIMIT = 5
 GAP_SECONDS = 360
 OUTAGE_SECONDS = 3600
 BACKFILL_DAYS = 10
+# Stretches of interest, named by dates whose last parts may be missing; both ends belong to them.
+SLICES = [
+    ("2017-03-15 12:00", "2017-03-15 19:20"), ("2017-03-15 19:09", "2017-03-16 02:09:59"), ("2017-03-17 07", "2017-03-17 16"),
+    ("2017-05-01 11:19", "2017-05-01 13:26"), ("2015-10-10 15:20:00", "2015-10-18 13:20:00"), ("2014-04-09 05:46", "2014-04-10 11:15"),
+]
 # Days with fewer present values per measure than this are thin.
 MIN_DAILY_VALUES = 100
 
@@ -120,6 +125,15 @@ def weather_fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "temperature_c", "humidity", "rain_mm_per_hour", "wind_speed_kph")
 
 
+def weather_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station readings, as received, in the stretches of local time listed in ``SLICES``."""
+    local = to_local_time(F.col("observation_time_utc"), LOCAL_ZONE)
+    readings = read_table(spark, data_dir, "weather_history_obs").withColumn("local_time", local)
+    return time_slices(readings, "local_time", SLICES).select(
+        "slice_no", "station_id", "observation_time_utc", "local_time", "temperature_c", "humidity", "rain_mm_per_hour",
+        "wind_speed_kph")
+
+
 def _site_day_spine(df: DataFrame) -> DataFrame:
     bounds = df.groupBy("site_id").agg(F.min("local_date").alias("_lo"), F.max("local_date").alias("_hi"))
     return bounds.select("site_id", F.explode(F.sequence("_lo", "_hi")).alias("local_date"))

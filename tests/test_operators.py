@@ -16,7 +16,7 @@ from strata.operators.quantiles import exact_quantiles
 from strata.operators.regression import ols_fit
 from strata.operators.sampling import holdout_split
 from strata.operators.summaries import kernel_density
-from strata.operators.timeseries import daily_window_means, interpolate_linear, trailing_day_mean
+from strata.operators.timeseries import daily_window_means, interpolate_linear, named_span, trailing_day_mean
 
 
 def _day(n: int) -> dt.date:
@@ -229,3 +229,12 @@ def test_nearest_neighbours_of_rows_with_null_and_large_ids(spark):
     candidates = spark.createDataFrame([(1, 0.5), (2, 5.5)], "id long, x double")
     found = knn_join(queries, candidates, ["id"], ["id"], ["x"], 1)
     assert {(r["id"], r["nb_id"]) for r in found.collect()} == {(None, 1), (2**60 + 1, 2)}
+
+
+def test_partial_dates_name_whole_spans():
+    at = dt.datetime
+    assert named_span("2016") == (at(2016, 1, 1), at(2017, 1, 1))
+    assert named_span("2016-12") == (at(2016, 12, 1), at(2017, 1, 1))
+    assert named_span("2016-02-29") == (at(2016, 2, 29), at(2016, 3, 1))
+    assert named_span("2017-03-17 16") == (at(2017, 3, 17, 16), at(2017, 3, 17, 17))
+    assert named_span("2017-03-17 23:59:59") == (at(2017, 3, 17, 23, 59, 59), at(2017, 3, 18))
