@@ -8,7 +8,6 @@ function, which costs a division where the logistic function costs an exponentia
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ SAMPLE_CHARS = 1000
 TRAINING_STEPS = 300
 TRAINING_BATCH = 256
 LEARNING_RATE = 0.02
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _softsign(x: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
@@ -196,7 +194,7 @@ def predict_languages(
 
     @F.pandas_udf("lang_pred string, score double")
     def label(texts: pd.Series) -> pd.DataFrame:
-        lettered = [t is not None and LETTER.search(t) is not None for t in texts]
+        lettered = [t is not None and any(map(str.isalpha, t)) for t in texts]
         chances = model.predict([t if ok else "" for t, ok in zip(texts, lettered)])
         best = chances.argmax(axis=1)
         return pd.DataFrame({
