@@ -1,6 +1,6 @@
-"""Tail probabilities of the Student t and F distributions.
+"""Tail probabilities of the Student t, F and chi-square distributions.
 
-Both reduce to the regularised incomplete beta function, evaluated here with
+The first two reduce to the regularised incomplete beta function, evaluated here with
 the continued-fraction expansion and the modified Lentz method.  Only NumPy
 and the standard library are used, so the functions run inside executors.
 """
@@ -69,3 +69,21 @@ def f_sf(f: float, d1: float, d2: float) -> float:
     if math.isinf(f):
         return 0.0
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+
+
+def chi2_sf(x: float, dof: int) -> float:
+    """P(X >= x) for chi-square with a whole number of degrees of freedom."""
+    if x is None or dof <= 0 or math.isnan(x):
+        return float("nan")
+    if x <= 0:
+        return 1.0
+    half = x / 2.0
+    if dof % 2:
+        shape, tail = 0.5, math.erfc(math.sqrt(half))
+    else:
+        shape, tail = 1.0, math.exp(-half)
+    # Two more degrees of freedom add one term to the tail.
+    while shape < dof / 2.0:
+        tail += math.exp(shape * math.log(half) - half - math.lgamma(shape + 1.0))
+        shape += 1.0
+    return min(tail, 1.0)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.distributions import f_sf, t_two_sided_p
+from strata.functions.distributions import chi2_sf, f_sf, t_two_sided_p
 from strata.session import materialize
 
 _ONE_GROUP = "_strata_one_group"
@@ -211,6 +211,21 @@ class OlsFit:
                         *[F.col(f"_x{j}").alias(x) for j, x in enumerate(self.xs)],
                         F.col("_fit").alias("fitted"), F.col("_e").alias("residual"))
 
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with the fitted equation's value; null where a term is, and for every row without a fit.
+
+        For fits without keys, whose coefficients enter the plan as literals.
+        """
+        if self.keys:
+            raise ValueError("predictions need a fit without keys")
+        found = self.model.where("_ok").head(1)
+        if not found:
+            return df.withColumn(name, F.lit(None).cast("double"))
+        value = F.lit(found[0]["_beta"][0])
+        for x, b in zip(self.xs, found[0]["_beta"][1:]):
+            value = value + F.lit(b) * F.nullif(F.col(x).cast("double"), F.lit(float("nan")))
+        return df.withColumn(name, value)
+
     # -- coefficient table ---------------------------------------------------
     def coefficients(self, hc3: bool = False, cluster: str | None = None) -> DataFrame:
         """One row per group and term: estimate, classical, HC3 and clustered errors, t and p."""
@@ -356,6 +371,39 @@ def ols_fit(df: DataFrame, y: str, xs: Sequence[str], keys: Sequence[str] = (),
     return OlsFit(df, y, xs, keys, carry)
 
 
+def assumption_checks(fit: OlsFit) -> DataFrame:
+    """Checks of a fit without keys: one row per test and term, none without a fit.
+
+    ``collinearity`` gives each term's variance inflation factor, which the
+    diagonals of the centred cross-products and of their inverse multiply to.
+    ``equal_variance`` is the Breusch-Pagan test in its studentised form, from
+    a second fit of the squared residuals on the same terms.  ``normal_errors``
+    is the Jarque-Bera test.  A statistic that would divide by zero is null.
+    """
+    spark = fit.rows.sparkSession
+    schema = "test string, term string, statistic double, p_value double"
+    found = fit.model.where("_ok").head(1)
+    if not found:
+        return spark.createDataFrame([], schema)
+    n, p = found[0]["_n"], fit.p
+    inverse = np.array(found[0]["_cinv"]).reshape(p, p)
+    residuals = fit.residuals().withColumn("_e2", F.col("residual") * F.col("residual"))
+    squares = ols_fit(residuals, "_e2", fit.xs)
+    spread = fit.rows.agg(*[F.var_pop(f"_x{j}") for j in range(p)]).first()
+    rows = [("collinearity", x, float(n * spread[j] * inverse[j, j]), None) for j, x in enumerate(fit.xs)]
+    second = squares.model.where("_ok").head(1)
+    total = second[0]["_tss"] if second else 0.0
+    left = squares.residuals().agg(F.sum(F.col("residual") * F.col("residual"))).first()[0] if total > 0 else None
+    variance = n * (1 - left / total) if total > 0 else None
+    mean = residuals.agg(F.avg("residual")).first()[0]
+    d = F.col("residual") - F.lit(mean)
+    m2, m3, m4 = residuals.agg(F.avg(d * d), F.avg(d * d * d), F.avg(d * d * d * d)).first()
+    normal = n / 6 * (m3 ** 2 / m2 ** 3 + (m4 / m2 ** 2 - 3) ** 2 / 4) if m2 > 0 else None
+    for test, value, dof in (("equal_variance", variance, p), ("normal_errors", normal, 2)):
+        rows.append((test, "all", value, None if value is None else chi2_sf(value, dof)))
+    return spark.createDataFrame(rows, schema)
+
+
 def expanding_ols(df: DataFrame, y: str, xs: Sequence[str], key: str, period: Column, order: str,
                   rank_tol: float = 1e-10) -> DataFrame:
     """Predict each complete row of a period with the fit on the key's rows of all earlier periods.

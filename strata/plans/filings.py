@@ -3,7 +3,7 @@ control cohort, the quarterly filing indexes, stored filing pages and their text
 document tokens, lexicon scores, TF-IDF and latent components.
 
 Jobs read ``firm_years``, ``bankruptcies``, ``filing_index``, ``filing_pages``,
-``stop_words`` and ``lexicon`` from ``data_dir`` as they need them.
+``stop_words``, ``lemmas`` and ``lexicon`` from ``data_dir`` as they need them.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from strata.functions.text import (
 )
 from strata.operators.cleaning import deduplicate, with_global_stats
 from strata.operators.joins import asof_latest_before
+from strata.operators.logistic import logistic_fit, logistic_probability
 from strata.operators.neighbours import knn_join
 from strata.plans.firm_panel import statement_rows
 from strata.session import materialize, new_output_dir, read_table, write_table
+from strata.sources.lines import read_numbered_lines
 from strata.sources.tables import merge_latest
 
 # Fixed-width fields of a filing index record: name, [start, end) character offsets.
@@ -89,6 +91,27 @@ def _features(statements: DataFrame) -> DataFrame:
     return df.where(complete)
 
 
+def bankruptcy_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete firm-year's estimated probability of being the last statement before a bankruptcy filing.
+
+    A penalised logistic regression on the standardised matching features,
+    fitted on the same rows.
+    """
+    statements = materialize(statements_wide(spark, data_dir))
+    labels = asof_labels(statements, read_table(spark, data_dir, "bankruptcies")).select(
+        "gvkey", "datadate", F.lit(1).alias("_case")).distinct()
+    feats = materialize(_features(statements).join(labels, ["gvkey", "datadate"], "left").withColumn(
+        "bankrupt", F.coalesce("_case", F.lit(0))).drop("_case"))
+    spread = feats.agg(*[F.avg(f).alias(f"m_{f}") for f in MATCH_FEATURES],
+                       *[F.stddev_pop(f).alias(f"s_{f}") for f in MATCH_FEATURES]).first()
+    scaled = materialize(feats.withColumns({
+        f: (F.col(f) - F.lit(spread[f"m_{f}"])) / F.lit(spread[f"s_{f}"] or 1.0) for f in MATCH_FEATURES}))
+    coef = logistic_fit(scaled, "bankrupt", MATCH_FEATURES)
+    risk = F.lit(None).cast("double") if coef is None else logistic_probability(MATCH_FEATURES, coef)
+    scores = scaled.select("gvkey", "datadate", "cik", "bankrupt", risk.alias("risk"))
+    return scores.where(F.lit(coef is not None))
+
+
 def matched_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = materialize(statements_wide(spark, data_dir))
     labels = asof_labels(statements, read_table(spark, data_dir, "bankruptcies"))
@@ -163,6 +186,14 @@ def filing_index_parse(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(good, f"{out}/filings")
 
 
+def read_index_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Typed filing records of a folder of index files, with their line numbers; bad lines are quarantined."""
+    out = output_dir or new_output_dir(spark, "filing_index_files")
+    good, bad = parse_index_lines(read_numbered_lines(spark, folder).withColumnRenamed("file", "index_file"))
+    write_table(bad, f"{out}/quarantine")
+    return write_table(good, f"{out}/filings")
+
+
 def select_cohort_filings(filings: DataFrame, cohort: DataFrame) -> DataFrame:
     keys = cohort.select("cik", F.year("datadate").alias("year")).distinct()
     annual = filings.where(F.col("form_type") == ANNUAL_REPORT_FORM)
@@ -289,9 +320,13 @@ def document_lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(token_arr: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Unit-length TF-IDF weights over the most frequent terms; idf = ln((1+N)/(1+df)) + 1."""
-    n_docs = token_arr.select(F.count(F.lit(1)).alias("_n"))
     counts = token_arr.select("url", F.explode("tokens").alias("term")).groupBy("url", "term").agg(
         F.count(F.lit(1)).alias("tf"))
+    return weigh_terms(counts, token_arr.select(F.count(F.lit(1)).alias("_n")), vocabulary_size)
+
+
+def weigh_terms(counts: DataFrame, n_docs: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """TF-IDF weights from ``tf`` per (url, term) and the one-row number of documents ``_n``."""
     totals = counts.groupBy("term").agg(F.sum("tf").alias("_total"), F.count(F.lit(1)).alias("_df"))
     vocab = totals.orderBy(F.col("_total").desc(), F.col("term").asc()).limit(vocabulary_size)
     j = counts.join(F.broadcast(vocab), "term")
@@ -308,29 +343,39 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf_weights(_tokens(spark, data_dir))
 
 
-def svd_components(weights: DataFrame, docs: DataFrame, k: int = SVD_COMPONENTS) -> DataFrame:
-    """Projection of each document on the top ``k`` right singular vectors of the weight matrix.
+def term_gram_matrix(weights: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The terms in order and their matrix of summed weight products, at most the vocabulary size squared.
 
-    The vocabulary-by-vocabulary Gram matrix A'A is accumulated per row in
-    MLlib's ``RowMatrix`` (tree aggregation of sparse outer products, no pair
-    rows); its eigenvectors are the right singular vectors.  The matrix is at
-    most the vocabulary size squared, so it is decomposed on the driver, and
-    each vector is signed so its largest entry (earliest term on ties) is
-    positive.  Documents are projected by a broadcast join of the vectors.
+    Accumulated per document in MLlib's ``RowMatrix`` (tree aggregation of
+    sparse outer products, no pair rows).
     """
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import RowMatrix
 
-    spark = weights.sparkSession
     terms = sorted(r[0] for r in weights.select("term").distinct().collect())
     p = len(terms)
     if p == 0:
-        return docs.select("url", *[F.lit(0.0).alias(f"component_{i + 1}") for i in range(k)])
-    index = spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, _i int")
+        return terms, np.zeros((0, 0))
+    index = weights.sparkSession.createDataFrame([(t, i) for i, t in enumerate(terms)], "term string, _i int")
     rows = weights.join(F.broadcast(index), "term").groupBy("url").agg(
         F.sort_array(F.collect_list(F.struct("_i", "weight"))).alias("_e"))
     vectors = rows.rdd.map(lambda r: Vectors.sparse(p, [e[0] for e in r["_e"]], [e[1] for e in r["_e"]]))
-    gram = RowMatrix(vectors).computeGramianMatrix().toArray()
+    return terms, RowMatrix(vectors).computeGramianMatrix().toArray()
+
+
+def svd_components(weights: DataFrame, docs: DataFrame, k: int = SVD_COMPONENTS) -> DataFrame:
+    """Projection of each document on the top ``k`` right singular vectors of the weight matrix.
+
+    The eigenvectors of the vocabulary-by-vocabulary Gram matrix A'A are the
+    right singular vectors.  The matrix is at most the vocabulary size squared,
+    so it is decomposed on the driver, and each vector is signed so its largest
+    entry (earliest term on ties) is positive.  Documents are projected by a
+    broadcast join of the vectors.
+    """
+    spark = weights.sparkSession
+    terms, gram = term_gram_matrix(weights)
+    if not terms:
+        return docs.select("url", *[F.lit(0.0).alias(f"component_{i + 1}") for i in range(k)])
     vals, vecs = np.linalg.eigh(gram)
     order = np.argsort(-vals, kind="mergesort")[:k]
     comps = []
@@ -381,14 +426,17 @@ def plural_lemmas(tokens: DataFrame) -> DataFrame:
     return pairs.join(vocab.select(F.col("word").alias("lemma")), "lemma", "left_semi")
 
 
-def document_lemmas(spark: SparkSession, data_dir: str, lemmas: DataFrame | None = None) -> DataFrame:
-    """Tokens replaced by dictionary forms and rejoined into lemmatised text per document.
+def lemma_rows(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Upper-case (word, lemma) pairs: the dictionary's, and for words it lacks the plural rule's."""
+    listed = lemmas.select(F.upper("word").alias("word"), F.upper("lemma").alias("lemma")).groupBy("word").agg(
+        F.min("lemma").alias("lemma"))
+    return listed.unionByName(plural_lemmas(tokens).join(listed, "word", "left_anti"))
 
-    ``lemmas`` is a (word, lemma) table; without one, plural forms are mapped
-    to singulars found in the corpus vocabulary.
-    """
+
+def document_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens replaced by their dictionary forms and rejoined into lemmatised text per document."""
     tokens = document_tokens(spark, data_dir)
-    table = lemmas if lemmas is not None else plural_lemmas(tokens)
+    table = lemma_rows(tokens, read_table(spark, data_dir, "lemmas"))
     j = tokens.join(table.withColumnRenamed("word", "token"), "token", "left")
     j = j.withColumn("lemma", F.coalesce(F.col("lemma"), F.col("token")))
     per_doc = j.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("position", "lemma"))).alias("_l"))
@@ -396,6 +444,41 @@ def document_lemmas(spark: SparkSession, data_dir: str, lemmas: DataFrame | None
                           F.size("_l").cast("bigint").alias("n_tokens"))
 
 
+TEXT_FORMS = ["plain", "lemma", "stem"]
+
+
+def compare_text_forms(token_arr: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Vocabulary size, changed tokens and the share of weight in two latent components, per text form.
+
+    Words are counted per document first, and each distinct word gets its
+    three forms once, so no step handles single tokens after the count.
+    """
+    spark = token_arr.sparkSession
+    counts = materialize(token_arr.select("url", F.explode("tokens").alias("_t")).groupBy(
+        "url", F.lower("_t").alias("plain")).agg(F.count(F.lit(1)).alias("tf")))
+    words = counts.select("plain").distinct().join(
+        lemmas.select(F.col("word").alias("plain"), "lemma"), "plain", "left").select(
+        "plain", F.coalesce("lemma", "plain").alias("lemma"), _stem_words(F.col("plain")).alias("stem"))
+    formed = materialize(counts.join(words, "plain"))
+    n_docs = materialize(token_arr.select(F.count(F.lit(1)).alias("_n")))
+    changed = formed.agg(*[F.sum(F.when(F.col(f) != F.col("plain"), F.col("tf")).otherwise(0)) for f in TEXT_FORMS],
+                         *[F.countDistinct(f) for f in TEXT_FORMS]).first()
+    rows = []
+    for i, form in enumerate(TEXT_FORMS):
+        terms = formed.groupBy("url", F.col(form).alias("term")).agg(F.sum("tf").alias("tf"))
+        gram = term_gram_matrix(materialize(weigh_terms(terms, n_docs)))[1]
+        # The squared singular values of the weights are the eigenvalues of this matrix, and their sum its trace.
+        largest = np.linalg.eigvalsh(gram)[-SVD_COMPONENTS:] if len(gram) else []
+        rows.append((form, changed[i + len(TEXT_FORMS)], changed[i] or 0,
+                     float(sum(largest) / np.trace(gram)) if len(gram) else None))
+    return spark.createDataFrame(rows, "form string, n_terms bigint, n_tokens_changed bigint, explained_share double")
+
+
+def report_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain, lemmatised and stemmed report text compared by vocabulary and by what two components keep."""
+    return compare_text_forms(_tokens(spark, data_dir), read_table(spark, data_dir, "lemmas"))
+
+
 # -- management's discussion sections ----------------------------------------------------
 
 # Heading of the management's discussion and analysis section (apostrophe optional or curly).

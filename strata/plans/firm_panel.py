@@ -22,7 +22,7 @@ from strata.operators.cleaning import (
     safe_divide,
     zscore,
 )
-from strata.operators.regression import ols_fit
+from strata.operators.regression import assumption_checks, ols_fit
 from strata.operators.summaries import describe_columns, kernel_density
 from strata.session import new_output_dir, read_table, write_table
 
@@ -185,6 +185,11 @@ def abnormal_sales_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
         "gvkey", "datadate", "sic2", "scaled_sales", "fitted", F.col("residual").alias("abnormal_sales"))
 
 
+def abnormal_sales_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the expected-sales regression has collinear terms, unequal error variance or non-normal errors."""
+    return assumption_checks(_abnormal_sales_fit(spark, data_dir))
+
+
 def log_sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of log sales over the cleaned panel on a 200-point grid."""
     df = clean_panel(firm_years(spark, data_dir)).select(F.log("sale").alias("log_sale"))

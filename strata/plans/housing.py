@@ -34,6 +34,8 @@ PRICE_TERMS = [
     "sq_ft_tot_basement", "sq_ft_garage_attached", "brick_stone", "condition",
     "renovation_age", "age", "ln_avg_price_per_sq_ft",
 ]
+# The price model is fitted on sales up to this year.
+LAST_MODEL_YEAR = 2017
 # Selection of arm's-length single-family sales.
 MIN_SALE_YEAR = 2012
 MIN_SALE_PRICE = 100_000
@@ -186,16 +188,31 @@ def building_condition_dummies(spark: SparkSession, data_dir: str, max_levels: i
     return df.select("major", "minor", "bldg_nbr", F.inline(F.array(*dummies)))
 
 
-def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS of log sale price on building, age and year terms and the log trailing local price."""
+def price_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared sales of all years with the response and the terms of the price model."""
     building_terms = [t for t in PRICE_TERMS if t.startswith(("sq_ft", "brick", "condition"))]
     full = prepared_sales_with_buildings(spark, data_dir, building_terms)
     trailing = trailing_prices(full.select(*PREPARED_COLUMNS)).select(
         "major", "minor", "sale_date", "avg_price_per_sq_ft")
-    rows = full.where(F.col("transaction_year") <= 2017).join(trailing, ["major", "minor", "sale_date"])
-    rows = rows.withColumns({
+    return full.join(trailing, ["major", "minor", "sale_date"]).withColumns({
         "ln_sale_price": F.when(F.col("sale_price") > 0, F.log(F.col("sale_price").cast("double"))),
         "ln_avg_price_per_sq_ft": F.when(F.col("avg_price_per_sq_ft") > 0, F.log("avg_price_per_sq_ft")),
     })
+
+
+def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of log sale price on building, age and year terms and the log trailing local price."""
+    rows = price_model_rows(spark, data_dir).where(F.col("transaction_year") <= LAST_MODEL_YEAR)
     coef = ols_fit(rows, "ln_sale_price", PRICE_TERMS).coefficients()
     return coef.select("term", "estimate", "std_error", "t_value", "p_value", "n_obs")
+
+
+def house_price_later_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later sales valued with the price model of earlier ones, to judge how well it predicts."""
+    rows = price_model_rows(spark, data_dir)
+    fit = ols_fit(rows.where(F.col("transaction_year") <= LAST_MODEL_YEAR), "ln_sale_price", PRICE_TERMS)
+    later = fit.predict(rows.where(F.col("transaction_year") > LAST_MODEL_YEAR), "predicted_log_price")
+    return later.select(
+        "major", "minor", "sale_date", "sale_price", "predicted_log_price",
+        F.exp("predicted_log_price").alias("predicted_price"),
+        (F.col("ln_sale_price") - F.col("predicted_log_price")).alias("log_error"))
