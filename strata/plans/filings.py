@@ -481,55 +481,8 @@ def report_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- management's discussion sections ----------------------------------------------------
 
-# Heading of the management's discussion and analysis section (apostrophe optional or curly).
-MDNA_HEADING = r"management(?:&#?\w+;|\W){0,3}s\s+discussion"
-# Sections ending the discussion when named, else any next item heading.
-MDNA_NAMED_END = r"\bitem\s*7a\b|\bitem\s*8\b"
-MDNA_ANY_END = r"\bitem\s*\d"
-# A heading followed by another item within this many characters is a contents entry.
-CONTENTS_WINDOW = 200
+# Shorter sections, such as references to another document, are not saved.
 MIN_SECTION_CHARS = 500
-
-
-def _anchor_section(html: F.Column) -> F.Column:
-    """Text between the contents-table anchors of the discussion row and the next item row."""
-    row = F.regexp_extract(html, r"(?is)<tr\b(?:(?!</tr>).)*?" + MDNA_HEADING + r".*?</tr>", 0)
-    first = F.regexp_extract(row, r"(?is)href\s*=\s*[\"']#([^\"']+)[\"']", 1)
-    after = F.substring(html, F.position(row, html) + F.length(row), F.lit(1 << 30))
-    nxt = F.regexp_extract(after, r"(?is)<tr\b(?:(?!</tr>).)*?\bitem\b(?:(?!</tr>).)*?href\s*=\s*[\"']#([^\"']+)[\"']", 1)
-    start = F.position(F.concat(F.lit('name="'), first, F.lit('"')), html)
-    end = F.position(F.concat(F.lit('name="'), nxt, F.lit('"')), html, start + 1)
-    section = F.substring(html, start, end - start)
-    ok = (row != "") & (first != "") & (nxt != "") & (start > 0) & (end > start)
-    return F.when(ok, html_to_text(F.concat(F.lit("<a "), section)))
-
-
-def _pattern_section(text: F.Column) -> F.Column:
-    """From the first discussion heading not followed by an item within 200 characters,
-    up to a named next section, else up to any next item heading, else the end."""
-    head = r"(?is)(" + MDNA_HEADING + r"(?:(?!\bitem\b).){" + str(CONTENTS_WINDOW) + r"}.*?)"
-    named = F.regexp_extract(text, head + r"(?=" + MDNA_NAMED_END + r")", 1)
-    any_item = F.regexp_extract(text, head + r"(?=" + MDNA_ANY_END + r"|$)", 1)
-    return F.coalesce(F.when(named != "", named), F.when(any_item != "", any_item))
-
-
-def mdna_sections(pages: DataFrame) -> DataFrame:
-    docs = pages.where(~F.col("url").endswith(INDEX_PAGE_SUFFIX))
-    text = html_to_text(F.col("html"))
-    out = docs.select("url", _anchor_section(F.col("html")).alias("_a"), _pattern_section(text).alias("_p"))
-    approach = F.when(F.col("_a").isNotNull() & (F.col("_a") != ""), "anchor").when(
-        F.col("_p").isNotNull(), "pattern").otherwise("none")
-    section = F.when(approach == "anchor", F.col("_a")).when(approach == "pattern", F.trim(F.col("_p")))
-    return out.select("url", approach.alias("approach"), section.alias("section_text")).withColumn(
-        "n_chars", F.coalesce(F.length("section_text"), F.lit(0)).cast("bigint")).withColumn(
-        "saved", F.col("n_chars") > MIN_SECTION_CHARS)
-
-
-def mdna_section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The management's discussion section of every annual report, with the approach that found it."""
-    return mdna_sections(latest_pages(read_table(spark, data_dir, "filing_pages")))
-
-
 # Wording that marks a discussion entry of a contents table.
 CONTENTS_ENTRY = r"(?is)management.{1,12}discussion"
 # A discussion from its item heading to the next one, and the same up to an item on market risk or statements.
@@ -582,6 +535,37 @@ def extraction_approaches(documents: DataFrame) -> DataFrame:
     return rows.select(*documents.columns, approach.alias("approach"), section.alias("section"))
 
 
+# A discussion under a heading without an item number, up to the next bare heading, item or the end.
+BARE_DISCUSSION = (r"(?s)(?i:management.{0,6}s? discussion)(?!(?i:.{1,200}item)).*?"
+                   r"(?=(?i:\bitem\s*[0-9])|(?:Quantitative and Qualitative|QUANTITATIVE AND QUALITATIVE) D"
+                   r"|Financial Statements and Supp|FINANCIAL STATEMENTS AND SUPP|$)")
+# What ended the search for a section, by approach.
+APPROACHES = {1: "contents links", 2: "named next item", 3: "any next item"}
+
+
+def mdna_sections(pages: DataFrame) -> DataFrame:
+    """The discussion section of every document page; ``saved`` marks those long enough to keep.
+
+    Where the approaches of :func:`extraction_approaches` find nothing, a
+    heading without an item number counts as well.
+    """
+    found = extraction_approaches(pages.where(~F.col("url").endswith(INDEX_PAGE_SUFFIX)).select("url", "html"))
+    bare = F.when(F.col("approach").isNull(), F.regexp_extract(html_to_text(F.col("html")), BARE_DISCUSSION, 0))
+    found = found.withColumn("_bare", F.trim(bare))
+    name = F.when(F.col("_bare") != "", "bare heading").otherwise("none")
+    for number, label in APPROACHES.items():
+        name = F.when(F.col("approach") == number, label).otherwise(name)
+    section = F.when(F.col("approach").isNotNull(), F.col("section")).when(F.col("_bare") != "", F.col("_bare"))
+    return found.select("url", name.alias("approach"), section.alias("section_text")).withColumn(
+        "n_chars", F.coalesce(F.length("section_text"), F.lit(0)).cast("bigint")).withColumn(
+        "saved", F.col("n_chars") > MIN_SECTION_CHARS)
+
+
+def mdna_section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The management's discussion section of every annual report, with the approach that found it."""
+    return mdna_sections(latest_pages(read_table(spark, data_dir, "filing_pages")))
+
+
 def filing_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per index quarter: annual reports processed, sections saved and the approach that found them."""
     pages = latest_pages(read_table(spark, data_dir, "filing_pages"))
