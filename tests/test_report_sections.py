@@ -50,3 +50,9 @@ def test_sections_are_found_by_links_or_headings(spark):
 def test_each_cleaning_rule(spark, text, want):
     df = spark.createDataFrame([(text,)], "text string")
     assert df.select(filings.clean_section_text(F.col("text"))).first()[0] == want
+
+
+def test_each_section_is_cleaned_once(spark, sf0001):
+    plan = filings.mdna_text_clean(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(filings.CLEANING_RULES[-1][0]) == 1
+    assert plan.count(filings.BARE_DISCUSSION) == 1
