@@ -165,3 +165,17 @@ def test_forest_predicts_by_majority_vote(spark):
     got = Counter((r["account_id"], r["prediction"]) for r in credit.majority_vote(model, df).collect())
     want = Counter((r[0], int(sum(t.predict(r[3]) for t in model.trees) > 3)) for r in rows)
     assert got == want
+
+
+def test_knn_join_deals_queries_and_candidates_into_blocks(spark):
+    rng = np.random.default_rng(3)
+    # Whole numbers on a small grid, so that many distances tie.
+    points = rng.integers(0, 6, size=(900, 3)).astype(float)
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double")
+    got = knn_join(df.where("id < 300"), df.where("id >= 300"), ["id"], ["id"], ["a", "b", "c"], 4, max_queries=120, max_candidates=250)
+    want = set()
+    for i in range(300):
+        distance = np.sqrt(((points[300:] - points[i]) ** 2).sum(axis=1))
+        want |= {(i, int(j) + 300, r + 1) for r, j in enumerate(np.argsort(distance, kind="stable")[:4])}
+    assert {(r["id"], r["nb_id"], r["rank"]) for r in got.collect()} == want
+    assert got.select("_b").distinct().count() == 3
