@@ -136,6 +136,18 @@ def test_document_tokens_and_tfidf_match_python(spark, sf0001):
             assert got[(url, t)] == pytest.approx(v / norm)
 
 
+def _plan_steps(plan):
+    children = plan.children()
+    return [plan.nodeName(), *(name for i in range(children.size()) for name in _plan_steps(children.apply(i)))]
+
+
+def test_term_counts_are_made_once_and_for_the_vocabulary_only(spark):
+    documents = spark.createDataFrame([("a", ["X", "X", "Y"]), ("b", ["X", "Z"])], "url string, tokens array<string>")
+    weights = filings.tfidf_weights(documents, 1)
+    assert {(r["url"], r["term"], r["tf"], r["weight"]) for r in weights.collect()} == {("a", "X", 2, 1.0), ("b", "X", 1, 1.0)}
+    assert "Generate" not in _plan_steps(weights._jdf.queryExecution().optimizedPlan())
+
+
 def test_credit_confusion_laws(spark, odd):
     split = credit.credit_holdout_split(spark, odd)
     sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
